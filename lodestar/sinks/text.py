@@ -25,8 +25,33 @@ COST_DIR = "cost"
 
 
 def _write_lines(spark: SparkSession, lines, path: str) -> None:
-    df = spark.createDataFrame([(line,) for line in lines], "value string")
-    df.coalesce(1).write.mode("errorifexists").text(path)
+    """Write a few lines as the folder ``path`` holding one part file, refusing an existing path.
+
+    The content is a small driver-side model, so it is written straight
+    through the Hadoop file system of the session (any storage Spark can
+    write to) instead of launching a distributed job for ten lines.  The
+    folder layout is the one Spark's text writer produces.
+    """
+    text = "".join(line + "\n" for line in lines)
+    try:
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+    except Exception:
+        jvm = None
+    if jvm is None:
+        df = spark.createDataFrame([(line,) for line in lines], "value string")
+        df.coalesce(1).write.mode("errorifexists").text(path)
+        return
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(conf)
+    if fs.exists(folder):
+        raise FileExistsError(f"path {path} already exists")
+    out = fs.create(jvm.org.apache.hadoop.fs.Path(folder, "part-00000.txt"), False)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    fs.create(jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS"), False).close()
 
 
 def write_centroids(spark: SparkSession, model: Centroids, path: str) -> None:
