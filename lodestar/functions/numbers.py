@@ -21,8 +21,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Grammar of one number token.
-NUMBER_PATTERN = r"^([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|Infinity|-Infinity)$"
+NUMBER = r"(?:[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|NaN|Infinity|-Infinity)"
+NUMBER_PATTERN = f"^{NUMBER}$"
 TOKEN_PATTERN = r"[^ \t]+"
+# One whole number token: a number bounded by the line's ends or separators.
+# Removing every match leaves only separators exactly when all tokens are
+# numbers; each match is found on its own, so long lines cost no recursion.
+NUMBER_TOKEN_PATTERN = f"(?<![^ \\t]){NUMBER}(?![^ \\t])"
+BLANK_LINE_PATTERN = r"^[ \t]*$"
 
 STATUS_OK = "ok"
 STATUS_BLANK = "blank"
@@ -55,16 +61,20 @@ def parse_line(line: Column) -> Column:
 
     status is 'blank' (no token), 'bad_token' (some token is not a number)
     or 'ok'; features is null unless status is 'ok'; width is the token count.
+    The line is checked with one regular expression and split once; the
+    array cast then reads every token (all valid numbers by then).
     """
-    toks = tokens(line)
-    good = all_numbers(toks)
-    width = F.size(toks)
+    text = strip_line_end(line)
+    blank = text.rlike(BLANK_LINE_PATTERN)
+    toks = F.split(F.regexp_replace(text, r"^[ \t]+|[ \t]+$", ""), r"[ \t]+")
+    width = F.when(blank, F.lit(0)).otherwise(F.size(toks))
+    good = F.regexp_replace(text, NUMBER_TOKEN_PATTERN, "").rlike(BLANK_LINE_PATTERN)
     status = (
-        F.when(width == 0, F.lit(STATUS_BLANK))
+        F.when(blank, F.lit(STATUS_BLANK))
         .when(~good, F.lit(STATUS_BAD_TOKEN))
         .otherwise(F.lit(STATUS_OK))
     )
-    feats = F.when((width > 0) & good, to_doubles(toks))
+    feats = F.when(~blank & good, toks.cast("array<double>"))
     return F.struct(status.alias("status"), width.cast("int").alias("width"), feats.alias("features"))
 
 

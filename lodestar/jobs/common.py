@@ -23,12 +23,15 @@ from ..operators.model import Centroids, normalize_metric
 from ..plans.fit import DEFAULT_ITERATIONS, Run, RunSpec, fit_many
 from ..session import release, stage
 from ..sources.seeds import DEFAULT_K, SeedSets, read_seed_sets
-from ..sources.tables import SEED_FILES, VECTORS, read_table
+from ..sources.tables import LINEITEM, POINT_LINES, SEED_FILES, VECTORS, read_table
 
 WIDTH = 58
 DEFAULT_SET = "close"
 METRIC_ORDER = ("euclidean", "manhattan")
 
+# Tables that grow with the data; small fixed tables are read as they are.
+LARGE_TABLES = {VECTORS, POINT_LINES, LINEITEM}
+
 _lock = threading.Lock()
 _workspaces: dict = {}
 
@@ -51,15 +54,23 @@ class Workspace:
         self._points: dict = {}
         self._seeds: dict = {}
         self._runs: dict = {}
+        self._splits: dict = {}
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.base_dir, name)
+        """The input table ``name``; a large one whose files give fewer splits than cores is spread."""
+        df = read_table(self.spark, self.base_dir, name)
+        if name in LARGE_TABLES:
+            if name not in self._splits:
+                self._splits[name] = df.rdd.getNumPartitions()
+            if self._splits[name] < self.spark.sparkContext.defaultParallelism:
+                return df.repartition(self.spark.sparkContext.defaultParallelism)
+        return df
 
     def points(self, table: str = VECTORS, features: str = "features") -> DataFrame:
         """The vectors of ``table`` staged for repeated passes: one ``features`` column."""
         key = (table, features)
         if key not in self._points:
-            df = self.table(table).select(F.col(features).alias("features"))
+            df = read_table(self.spark, self.base_dir, table).select(F.col(features).alias("features"))
             self._points[key] = stage(_parallel_points(df))
         return self._points[key]
 

@@ -159,7 +159,16 @@ def step_rows_to_batch(rows) -> pa.RecordBatch:
 
 
 def group_codes(col, keys: list) -> np.ndarray:
-    """Index into ``keys`` for every value of a string column (null matches a None key); -1 if absent."""
-    lookup = {k: n for n, k in enumerate(keys)}
-    values = col.to_pylist()
-    return np.fromiter((lookup.get(v, -1) for v in values), dtype=np.int64, count=len(values))
+    """Index into ``keys`` for every value of a column (null matches a None key); -1 if absent."""
+    present = [k for k in keys if k is not None]
+    idx = pc.index_in(col, value_set=pa.array(present, type=col.type)) if present else None
+    codes = np.full(len(col), -1, dtype=np.int64)
+    if idx is not None:
+        pos = idx.to_numpy(zero_copy_only=False)
+        found = ~np.isnan(pos.astype(np.float64)) if idx.null_count else np.ones(len(col), bool)
+        where = [keys.index(k) for k in present]
+        mapping = np.asarray(where, dtype=np.int64)
+        codes[found] = mapping[pos[found].astype(np.int64)]
+    if None in keys and col.null_count:
+        codes[~col.is_valid().to_numpy(zero_copy_only=False)] = keys.index(None)
+    return codes

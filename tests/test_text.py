@@ -105,3 +105,11 @@ def test_run_written_per_iteration_and_refused_twice(spark, scratch):
     assert run.last_iteration == 1
     with pytest.raises(FileExistsError):
         fit(pts, Centroids.from_vectors([[0.0, 0.0]]), "euclidean", iterations=1, output=root)
+
+
+def test_very_long_lines_parse(spark):
+    long_line = " ".join(["1.5"] * 20000)
+    bad_line = long_line + " x"
+    got = parse(spark, [long_line, bad_line])
+    assert got[0][0] == "ok" and got[0][1] == 20000 and got[0][2][-1] == 1.5
+    assert got[1][0] == "bad_token" and got[1][1] == 20001
