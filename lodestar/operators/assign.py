@@ -211,7 +211,7 @@ def split_assignable(points: DataFrame, model: Centroids, metric: str, keep=None
     ``rejected`` has the ``keep`` columns and ``reason``: 'null_features' or
     'no_finite_distance'.
     """
-    labelled = assign(points, model, metric, keep=list(keep or []) + [features], features=features,
+    labelled = assign(points, model, metric, keep=_inputs(keep or [], features), features=features,
                       include_unassigned=True)
     kept = labelled.where(F.col("cluster_id").isNotNull()).drop(features)
     rejected = (labelled.where(F.col("cluster_id").isNull())
