@@ -96,7 +96,7 @@ def hourly_counts(stream: DataFrame, model: Centroids, metric: str, sink: str, c
         labelled = labelled.withWatermark("event_time", watermark)
     counts = (labelled.groupBy(F.window("event_time", "1 hour").alias("w"), "cluster_id")
               .agg(F.count(F.lit(1)).alias("points"))
-              .select(F.col("w.start").alias("window_start"), "cluster_id", "points"))
+              .select(F.col("w.start").cast("timestamp_ntz").alias("window_start"), "cluster_id", "points"))
 
     def handle(batch: DataFrame, batch_id: int):
         batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(_batch_path(sink, batch_id))
@@ -111,7 +111,7 @@ def hourly_counts(stream: DataFrame, model: Centroids, metric: str, sink: str, c
 def latest_counts(spark: SparkSession, sink: str) -> DataFrame:
     """The current count per (window_start, cluster_id): its value in the latest batch that changed it."""
     if not path_exists(spark, sink):
-        return spark.createDataFrame([], "window_start timestamp, cluster_id int, points bigint")
+        return spark.createDataFrame([], "window_start timestamp_ntz, cluster_id int, points bigint")
     rows = spark.read.parquet(sink)
     return (rows.groupBy("window_start", "cluster_id")
             .agg(F.max_by("points", "batch_id").alias("points")))

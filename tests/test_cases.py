@@ -166,3 +166,44 @@ def test_step_shuffles_only_partial_rows(spark, tmp_path):
     assert plan.count("Exchange") == 1
     assert "ReadSchema: struct<features:array<double>>" in plan
     assert F is not None
+
+
+def test_spark_combine_path_equals_driver_combine(spark):
+    vecs = [[float((i * 7) % 13), float((i * 3) % 5)] for i in range(300)]
+    seeds = Centroids.from_vectors([[0.0, 0.0], [6.0, 2.0], [12.0, 4.0]])
+    pts = points(spark, vecs).repartition(5)
+    on_driver = step(pts, seeds, "manhattan")
+    spark.conf.set("lodestar.step.driverCombineBytes", "0")
+    try:
+        in_spark = step(pts, seeds, "manhattan")
+    finally:
+        spark.conf.unset("lodestar.step.driverCombineBytes")
+    assert in_spark.sizes == on_driver.sizes
+    assert in_spark.cost == pytest.approx(on_driver.cost, rel=1e-12)
+    for (a, va), (b, vb) in zip(in_spark.updated.rows(), on_driver.updated.rows()):
+        assert a == b and va == pytest.approx(vb, rel=1e-12)
+
+
+def test_wide_vectors_use_long_form_sums(spark):
+    d = 120
+    vecs = [[float((i + j) % 9) for j in range(d)] for i in range(60)]
+    seeds = Centroids.from_vectors([vecs[0], vecs[5]])
+    pts = points(spark, vecs)
+    want = step(pts, seeds, "euclidean")
+    spark.conf.set("lodestar.step.driverCombineBytes", "0")
+    try:
+        got = step(pts, seeds, "euclidean")
+    finally:
+        spark.conf.unset("lodestar.step.driverCombineBytes")
+    assert got.sizes == want.sizes
+    for (a, va), (b, vb) in zip(got.updated.rows(), want.updated.rows()):
+        assert a == b and va == pytest.approx(vb, rel=1e-12)
+
+
+def test_model_size_is_checked(spark):
+    spark.conf.set("lodestar.model.maxBytes", "100")
+    try:
+        with pytest.raises(ValueError, match="maxBytes"):
+            step(points(spark, [[0.0] * 8]), Centroids.from_vectors([[0.0] * 8] * 4), "euclidean")
+    finally:
+        spark.conf.unset("lodestar.model.maxBytes")
