@@ -1,0 +1,53 @@
+"""Command line: one k-means run from text files, writing its history as text.
+
+    python -m lodestar.cli POINTS SEEDS OUTPUT [--cent-dir cent] [--cost-dir cost]
+                           [--metric euclidean|manhattan] [--k 10] [--iterations 20]
+
+The session comes from the environment (spark-defaults, PYSPARK_SUBMIT_ARGS),
+so the same command runs locally or against a cluster master.
+
+POINTS is a file or folder of point lines, SEEDS a seed file (or a saved
+centroid file, to continue a run), OUTPUT the run's root folder, which must
+not exist yet.  Iteration i writes OUTPUT/i/<cent-dir> and OUTPUT/i/<cost-dir>.
+"""
+
+from __future__ import annotations
+
+import argparse
+
+from pyspark.sql import SparkSession
+
+from .plans.fit import DEFAULT_ITERATIONS, fit
+from .session import stage
+from .sinks.text import CENT_DIR, COST_DIR
+from .sources.seeds import DEFAULT_K, read_seed_file
+from .sources.text import read_points
+
+
+def main(argv=None) -> int:
+    parser = argparse.ArgumentParser(prog="lodestar", description="Seeded k-means over text points.")
+    parser.add_argument("points")
+    parser.add_argument("seeds")
+    parser.add_argument("output")
+    parser.add_argument("--cent-dir", default=CENT_DIR)
+    parser.add_argument("--cost-dir", default=COST_DIR)
+    parser.add_argument("--metric", default="euclidean")
+    parser.add_argument("--k", type=int, default=DEFAULT_K)
+    parser.add_argument("--iterations", type=int, default=DEFAULT_ITERATIONS)
+    parser.add_argument("--first-iteration", type=int, default=0)
+    args = parser.parse_args(argv)
+    spark = SparkSession.builder.appName("lodestar").getOrCreate()
+    seeds = read_seed_file(spark, args.seeds, args.k)
+    points = stage(read_points(spark, args.points))
+    try:
+        run = fit(points, seeds, args.metric, args.iterations, output=args.output,
+                  first_iteration=args.first_iteration, cent_dir=args.cent_dir, cost_dir=args.cost_dir)
+    finally:
+        points.unpersist()
+    for it, cost, clusters in run.cost_rows():
+        print(f"iteration {it}: cost {cost!r}, {clusters} clusters")
+    return 0
+
+
+if __name__ == "__main__":
+    raise SystemExit(main())

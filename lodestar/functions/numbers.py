@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 # Grammar of one number token.
 NUMBER = r"(?:[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|NaN|Infinity|-Infinity)"
 NUMBER_PATTERN = f"^{NUMBER}$"
-TOKEN_PATTERN = r"[^ \t]+"
 # One whole number token: a number bounded by the line's ends or separators.
 # Removing every match leaves only separators exactly when all tokens are
 # numbers; each match is found on its own, so long lines cost no recursion.
@@ -41,21 +40,6 @@ def strip_line_end(line: Column) -> Column:
     return F.regexp_replace(line, r"\r\z", "")
 
 
-def tokens(line: Column) -> Column:
-    """array<string> of the line's tokens, in order."""
-    return F.regexp_extract_all(strip_line_end(line), F.lit(TOKEN_PATTERN), 0)
-
-
-def all_numbers(toks: Column) -> Column:
-    """True when every token of an array<string> is a number."""
-    return F.forall(toks, lambda t: t.rlike(NUMBER_PATTERN))
-
-
-def to_doubles(toks: Column) -> Column:
-    """array<double> of number tokens (call only when ``all_numbers`` holds)."""
-    return F.transform(toks, lambda t: t.cast("double"))
-
-
 def parse_line(line: Column) -> Column:
     """struct<status string, width int, features array<double>> for one line.
 

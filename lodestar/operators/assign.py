@@ -218,7 +218,3 @@ def split_assignable(points: DataFrame, model: Centroids, metric: str, keep=None
                 .select(*(keep or []), F.when(F.col(features).isNull(), F.lit("null_features"))
                         .otherwise(F.lit("no_finite_distance")).alias("reason")))
     return kept, rejected
-
-
-__all__ = ["assign", "distances", "assign_many", "two_nearest", "split_assignable", "as_double_vectors",
-           "FEATURES"]

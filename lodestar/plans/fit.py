@@ -32,7 +32,7 @@ from ..operators.aggregate import StepResult, step_groups, step_many
 from ..operators.assign import FEATURES
 from ..operators.model import Centroids, normalize_metric
 from ..session import path_exists
-from ..sinks.text import write_iteration
+from ..sinks.text import CENT_DIR, COST_DIR, write_iteration
 
 DEFAULT_ITERATIONS = 20
 
@@ -108,6 +108,8 @@ class RunSpec:
     output: str | None = None
     first_iteration: int = 0
     key: object = None
+    cent_dir: str = CENT_DIR
+    cost_dir: str = COST_DIR
 
 
 class _Writer:
@@ -118,10 +120,11 @@ class _Writer:
         self.pool = None
         self.futures = []
 
-    def submit(self, root, iteration, updated, cost):
+    def submit(self, spec, iteration, updated, cost):
         if self.pool is None:
             self.pool = ThreadPoolExecutor(max_workers=1)
-        self.futures.append(self.pool.submit(write_iteration, self.spark, root, iteration, updated, cost))
+        self.futures.append(self.pool.submit(write_iteration, self.spark, spec.output, iteration, updated, cost,
+                                             spec.cent_dir, spec.cost_dir))
 
     def finish(self):
         try:
@@ -174,12 +177,12 @@ def fit_many(points: DataFrame, specs, features: str = FEATURES, width: int | No
                     continue
                 run.steps.append(res)
                 if spec.output:
-                    writer.submit(spec.output, run.last_iteration, res.updated, res.cost)
+                    writer.submit(spec, run.last_iteration, res.updated, res.cost)
                 fixed = res.updated.equals(res.model)
                 while fixed and len(run.steps) < spec.iterations:
                     run.steps.append(res)
                     if spec.output:
-                        writer.submit(spec.output, run.last_iteration, res.updated, res.cost)
+                        writer.submit(spec, run.last_iteration, res.updated, res.cost)
                 current[i] = res.updated
                 if len(run.steps) >= spec.iterations:
                     done[i] = True
@@ -191,9 +194,14 @@ def fit_many(points: DataFrame, specs, features: str = FEATURES, width: int | No
 
 def fit(points: DataFrame, seeds: Centroids, metric: str, iterations: int = DEFAULT_ITERATIONS,
         output: str | None = None, first_iteration: int = 0, features: str = FEATURES,
-        width: int | None = None, resume_existing: bool = False) -> Run:
-    """One fixed-length k-means run from ``seeds``; writes ``output`` per iteration when given."""
-    spec = RunSpec(seeds, metric, iterations, output, first_iteration)
+        width: int | None = None, resume_existing: bool = False, cent_dir: str = CENT_DIR,
+        cost_dir: str = COST_DIR) -> Run:
+    """One fixed-length k-means run from ``seeds``.
+
+    With ``output`` each iteration i writes ``<output>/<i>/<cent_dir>`` and
+    ``<output>/<i>/<cost_dir>`` as it ends.
+    """
+    spec = RunSpec(seeds, metric, iterations, output, first_iteration, cent_dir=cent_dir, cost_dir=cost_dir)
     return fit_many(points, [spec], features, width, resume_existing=resume_existing)[0]
 
 

@@ -15,8 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.numbers import (STATUS_BAD_TOKEN, STATUS_BAD_WIDTH, STATUS_BLANK, STATUS_OK,
-                                 strip_line_end, with_parsed)
+from ..functions.numbers import STATUS_BAD_TOKEN, STATUS_BAD_WIDTH, STATUS_BLANK, STATUS_OK, with_parsed
 
 
 def parse_lines(lines: DataFrame, line_col: str = "line", keep=("file_name", "line_no")) -> DataFrame:
@@ -55,11 +54,3 @@ def points_from_lines(lines: DataFrame, line_col: str = "line", keep=()) -> Data
 def read_points(spark: SparkSession, path: str) -> DataFrame:
     """Points from text files: one vector per non-blank line; a bad token fails the job."""
     return points_from_lines(spark.read.text(path).withColumnRenamed("value", "line"))
-
-
-def strip_cr(col):
-    return strip_line_end(col)
-
-
-__all__ = ["parse_lines", "classify_lines", "points_from_lines", "read_points", "STATUS_OK", "STATUS_BLANK",
-           "STATUS_BAD_TOKEN", "STATUS_BAD_WIDTH", "strip_cr"]
