@@ -14,6 +14,7 @@ Only small things live on the driver: models, costs and sizes.
 
 from __future__ import annotations
 
+import os
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ..operators.model import Centroids, normalize_metric
 from ..plans.fit import DEFAULT_ITERATIONS, Run, RunSpec, fit_many
-from ..session import release, stage
+from ..session import local_path, release, stage
 from ..sources.seeds import DEFAULT_K, SeedSets, read_seed_sets
 from ..sources.tables import LINEITEM, POINT_LINES, SEED_FILES, VECTORS, read_table
 
@@ -55,6 +56,7 @@ class Workspace:
         self._seeds: dict = {}
         self._runs: dict = {}
         self._splits: dict = {}
+        self.signature = None
 
     def table(self, name: str) -> DataFrame:
         """The input table ``name``; a large one whose files give fewer splits than cores is spread."""
@@ -135,14 +137,35 @@ class Workspace:
         self._runs.clear()
 
 
+def _signature(base_dir: str):
+    """Sizes and modification times of the input files under a local folder (None elsewhere)."""
+    folder = local_path(base_dir)
+    if folder is None or not os.path.isdir(folder):
+        return None
+    out = []
+    for name in sorted(os.listdir(folder)):
+        st = os.stat(os.path.join(folder, name))
+        out.append((name, st.st_size, st.st_mtime_ns))
+    return tuple(out)
+
+
 def workspace(spark: SparkSession, base_dir: str) -> Workspace:
-    """The workspace of ``base_dir`` in this session (created on first use)."""
+    """The workspace of ``base_dir`` in this session (created on first use).
+
+    A workspace is dropped when its input files change, so staged points and
+    cached runs never outlive the data they came from.
+    """
     key = (spark.sparkContext.applicationId, base_dir.rstrip("/"))
+    sig = _signature(base_dir)
     with _lock:
         ws = _workspaces.get(key)
+        if ws is not None and ws.signature != sig:
+            ws.close()
+            ws = None
         if ws is None:
             stale = [k for k in _workspaces if k[0] != key[0]]
             for k in stale:
                 _workspaces.pop(k, None)
             ws = _workspaces[key] = Workspace(spark, base_dir)
+            ws.signature = sig
         return ws
