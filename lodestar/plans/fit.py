@@ -30,7 +30,7 @@ from pyspark.sql.types import (ArrayType, DoubleType, IntegerType, LongType, Str
 
 from ..operators.aggregate import StepResult, step_groups, step_many
 from ..operators.assign import FEATURES
-from ..operators.model import Centroids, normalize_metric
+from ..operators.model import Centroids, max_model_bytes, normalize_metric
 from ..session import path_exists
 from ..sinks.text import CENT_DIR, COST_DIR, write_iteration
 
@@ -213,7 +213,10 @@ def fit_groups(points: DataFrame, group_col: str, seeds: Centroids, metric: str,
     cluster are left out.  Returns group value -> Run.
     """
     metric = normalize_metric(metric)
-    keys = [r[0] for r in points.select(group_col).distinct().collect()]
+    limit = max(1, max_model_bytes(points.sparkSession) // max(1, seeds.nbytes))
+    keys = [r[0] for r in points.select(group_col).distinct().limit(limit + 1).collect()]
+    if len(keys) > limit:
+        raise ValueError(f"more than {limit} groups: their models would exceed the model size bound")
     runs = {k: Run(metric, seeds) for k in keys}
     current = {k: seeds for k in keys}
     active = set(keys)

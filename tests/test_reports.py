@@ -151,3 +151,18 @@ def test_outliers_match_brute_force(spark, sf001, vectors):
     got = sorted(reports.outlier_points(spark, sf001).collect(), key=lambda r: r.rank_no)
     assert [r.point_id for r in got] == [rows[i]["point_id"] for i in order]
     assert [r.distance for r in got] == pytest.approx([float(best[i]) for i in order], rel=1e-12)
+
+
+def test_duplicate_vectors_match_brute_force(spark, sf001, vectors):
+    groups = {}
+    for v in vectors:
+        if v["features"] is None:
+            continue
+        key = tuple("nan" if isinstance(x, float) and math.isnan(x) else x + 0.0 for x in v["features"])
+        g = groups.setdefault(key, {"rows": 0, "ids": set(), "first": v["ingested_at"]})
+        g["rows"] += 1
+        g["ids"].add(v["point_id"])
+        g["first"] = min(g["first"], v["ingested_at"])
+    want = sorted((g["rows"], len(g["ids"]), g["first"]) for g in groups.values() if g["rows"] > 1)
+    got = sorted((r.row_count, r.ids, r.first_ingested) for r in quality.duplicate_vectors(spark, sf001).collect())
+    assert got == want

@@ -142,3 +142,33 @@ def test_resume_interrupted_runs_continue_after_last_complete(spark, sf001, scra
     for r in rows:
         first[r.run_id] = min(first.get(r.run_id, 99), r.iteration)
     assert sorted(first.values()) == [0, 3, 7, 12]
+
+
+def test_stream_restart_is_exactly_once(spark, sf001, scratch):
+    # Landing files made up for the test: the sample vectors split into three files by point_id range.
+    vec = clustering.workspace(spark, sf001).table("vectors")
+    bounds = vec.approxQuantile("point_id", [0.33, 0.66], 0.0)
+    parts = [vec.where(F.col("point_id") <= bounds[0]),
+             vec.where((F.col("point_id") > bounds[0]) & (F.col("point_id") <= bounds[1])),
+             vec.where(F.col("point_id") > bounds[1])]
+    landing = f"{scratch}/landing"
+    for i, part in enumerate(parts[:2]):
+        part.coalesce(1).write.parquet(f"{landing}/batch{i}")
+    schema = vec.schema
+    seeds = clustering.workspace(spark, sf001).seeds("close")
+
+    def run_once():
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1) \
+            .option("recursiveFileLookup", "true").parquet(landing)
+        streaming.assign_stream(stream, seeds, "euclidean", f"{scratch}/sink", f"{scratch}/rejects",
+                                f"{scratch}/ckpt")
+
+    run_once()
+    first = spark.read.parquet(f"{scratch}/sink").count()
+    parts[2].coalesce(1).write.parquet(f"{landing}/batch2")
+    run_once()
+    run_once()
+    got = spark.read.parquet(f"{scratch}/sink").select("point_id", "ingested_at", "cluster_id", "distance")
+    want = clustering.assign_euclidean(spark, sf001)
+    assert 0 < first < want.count()
+    assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
