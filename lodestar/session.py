@@ -22,6 +22,10 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 WORK_DIR_CONF = "lodestar.work.dir"
+# How staged points are held between passes: memory_and_disk (default),
+# disk_only, or none (every pass reads the source again, column-pruned).
+STAGE_LEVEL_CONF = "lodestar.stage.storageLevel"
+_LEVELS = {"memory_and_disk": StorageLevel.MEMORY_AND_DISK, "disk_only": StorageLevel.DISK_ONLY}
 
 
 def build_session(master: str = "local[*]", app_name: str = "lodestar", shuffle_partitions: int = 8,
@@ -112,7 +116,12 @@ def stage(df: DataFrame, reliable: bool = False) -> DataFrame:
     if reliable:
         checkpoint_dir(df.sparkSession)
         return df.checkpoint(eager=True)
-    staged = df.persist(StorageLevel.MEMORY_AND_DISK)
+    level = (df.sparkSession.conf.get(STAGE_LEVEL_CONF, None) or "memory_and_disk").lower()
+    if level == "none":
+        return df
+    if level not in _LEVELS:
+        raise ValueError(f"{STAGE_LEVEL_CONF} must be one of {sorted(_LEVELS) + ['none']}, not {level!r}")
+    staged = df.persist(_LEVELS[level])
     staged.count()
     return staged
 

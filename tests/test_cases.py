@@ -207,3 +207,18 @@ def test_model_size_is_checked(spark):
             step(points(spark, [[0.0] * 8]), Centroids.from_vectors([[0.0] * 8] * 4), "euclidean")
     finally:
         spark.conf.unset("lodestar.model.maxBytes")
+
+
+@pytest.mark.parametrize("level", ["none", "disk_only"])
+def test_staging_levels_give_the_same_run(spark, level):
+    from lodestar.session import stage
+    vecs = [[float(i % 11), float(i % 4)] for i in range(120)]
+    seeds = Centroids.from_vectors([[0.0, 0.0], [10.0, 3.0]])
+    want = fit(points(spark, vecs), seeds, "euclidean", iterations=3)
+    spark.conf.set("lodestar.stage.storageLevel", level)
+    try:
+        staged = stage(points(spark, vecs))
+        got = fit(staged, seeds, "euclidean", iterations=3)
+    finally:
+        spark.conf.unset("lodestar.stage.storageLevel")
+    assert [c for _, c, _ in got.cost_rows()] == pytest.approx([c for _, c, _ in want.cost_rows()], rel=1e-12)
