@@ -92,6 +92,8 @@ class Workspace:
         sets = self.seed_sets(k)
         if set_name in sets.errors:
             raise ValueError(f"seed set {set_name!r}: {sets.errors[set_name]}")
+        if set_name in sets.vectors and set_name not in sets.sets:
+            raise ValueError(f"seed set {set_name!r} has seeds of different widths {sorted(sets.widths[set_name])}")
         if set_name not in sets.sets:
             raise ValueError(f"no seed set named {set_name!r}")
         model = sets.sets[set_name]

@@ -20,8 +20,8 @@ from ..operators import aggregate
 from ..operators.assign import split_assignable
 from ..plans.fit import DEFAULT_ITERATIONS, fit
 from ..session import path_exists, stage, work_dir
-from ..sinks.text import read_run_text, write_centroids, write_iteration
-from ..sources.seeds import DEFAULT_K, seed_set_summary
+from ..sinks.text import read_run_text, write_iteration, write_lines
+from ..sources.seeds import DEFAULT_K, seed_set_rows, seed_set_summary
 from ..sources.tables import POINT_LINES, RUN_FILES, RUN_REQUESTS, SEED_FILES
 from ..sources.text import STATUS_BAD_WIDTH, classify_lines, parse_lines, points_from_lines
 from .common import DEFAULT_SET, METRIC_ORDER, WIDTH, workspace
@@ -86,9 +86,7 @@ def ingest_point_lines(spark: SparkSession, base_dir: str, output_root: str | No
 
 def read_seed_sets_job(spark: SparkSession, base_dir: str, k: int = DEFAULT_K) -> DataFrame:
     """Every seed file as the seed scan reads it: (set_name, cluster_id, centroid)."""
-    sets = workspace(spark, base_dir).seed_sets(k)
-    rows = [(name, cid, vec) for name, model in sorted(sets.sets.items()) for cid, vec in model.rows()]
-    return spark.createDataFrame(rows, "set_name string, cluster_id int, centroid array<double>")
+    return seed_set_rows(workspace(spark, base_dir).seed_sets(k), spark)
 
 
 def _gap(a, b) -> float:
@@ -124,9 +122,10 @@ def format_centroid_lines(spark: SparkSession, base_dir: str, k: int = DEFAULT_K
     sets = workspace(spark, base_dir).seed_sets(k)
     root = output_root or work_dir(spark)
     rows = []
-    for name, model in sorted(sets.sets.items()):
-        write_centroids(spark, model, f"{root.rstrip('/')}/{name}")
-        rows.extend((name, cid, centroid_line(vec)) for cid, vec in model.rows())
+    for name, vecs in sorted(sets.vectors.items()):
+        lines = [centroid_line(vec) for vec in vecs]
+        write_lines(spark, lines, f"{root.rstrip('/')}/{name}")
+        rows.extend((name, cid, line) for cid, line in enumerate(lines))
     return spark.createDataFrame(rows, "set_name string, cluster_id int, line string")
 
 

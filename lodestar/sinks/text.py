@@ -24,7 +24,7 @@ CENT_DIR = "cent"
 COST_DIR = "cost"
 
 
-def _write_lines(spark: SparkSession, lines, path: str) -> None:
+def write_lines(spark: SparkSession, lines, path: str) -> None:
     """Write a few lines as the folder ``path`` holding one part file, refusing an existing path.
 
     The content is a small driver-side model, so it is written straight
@@ -56,12 +56,12 @@ def _write_lines(spark: SparkSession, lines, path: str) -> None:
 
 def write_centroids(spark: SparkSession, model: Centroids, path: str) -> None:
     """Write one centroid file (a folder with one part file) in cluster_id order."""
-    _write_lines(spark, [centroid_line(vec) for _, vec in model.rows()], path)
+    write_lines(spark, [centroid_line(vec) for _, vec in model.rows()], path)
 
 
 def write_cost(spark: SparkSession, cost: float, path: str) -> None:
     """Write one cost file: the cost and a tab."""
-    _write_lines(spark, [cost_line(cost)], path)
+    write_lines(spark, [cost_line(cost)], path)
 
 
 def iteration_paths(root: str, iteration: int, cent_dir: str = CENT_DIR, cost_dir: str = COST_DIR):

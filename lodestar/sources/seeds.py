@@ -63,10 +63,11 @@ def seed_set_summary(lines: DataFrame, k: int = DEFAULT_K, width: int | None = N
 class SeedSets:
     """Seed sets read from a lines table, with the sets that failed and the warnings."""
 
-    sets: dict = field(default_factory=dict)         # name -> Centroids
-    errors: dict = field(default_factory=dict)       # name -> reason
+    sets: dict = field(default_factory=dict)         # name -> Centroids (sets of one width)
+    errors: dict = field(default_factory=dict)       # name -> reason the set cannot be read
     warnings: list = field(default_factory=list)
     widths: dict = field(default_factory=dict)       # name -> set of widths of the used lines
+    vectors: dict = field(default_factory=dict)      # name -> parsed seed vectors, any widths
 
     def usable(self, width: int | None = None) -> dict:
         """Sets that parsed, all of whose used lines have ``width`` (or one common width)."""
@@ -109,16 +110,16 @@ def read_seed_sets(lines: DataFrame, k: int = DEFAULT_K, set_col: str = "set_nam
             continue
         out.widths[name] = {int(r["width"]) for r in rows}
         vecs = [list(r["features"]) for r in rows]
+        out.vectors[name] = vecs
         if len(out.widths[name]) == 1:
             out.sets[name] = Centroids.from_vectors(vecs)
-        else:
-            out.errors[name] = "seeds of different widths"
     return out
 
 
 def seed_set_rows(seed_sets: SeedSets, spark: SparkSession) -> DataFrame:
     """(set_name, cluster_id, centroid) rows of the parsed sets."""
-    rows = [(name, cid, vec) for name, m in sorted(seed_sets.sets.items()) for cid, vec in m.rows()]
+    rows = [(name, cid, [float(x) for x in vec]) for name, vecs in sorted(seed_sets.vectors.items())
+            for cid, vec in enumerate(vecs)]
     return spark.createDataFrame(rows, "set_name string, cluster_id int, centroid array<double>")
 
 
@@ -133,6 +134,8 @@ def read_seed_file(spark: SparkSession, path: str, k: int = DEFAULT_K) -> Centro
     seeds = read_seed_sets(lines, k)
     if path in seeds.errors:
         raise ValueError(f"seed file {path}: {seeds.errors[path]}")
+    if path in seeds.vectors and path not in seeds.sets:
+        raise ValueError(f"seed file {path} holds seeds of different widths {sorted(seeds.widths[path])}")
     if path not in seeds.sets:
         raise ValueError(f"seed file {path} holds no seeds")
     return seeds.sets[path]
