@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
 
 from ..operators import aggregate, assign
 from ..operators.model import Centroids
@@ -91,12 +92,20 @@ def hourly_counts(stream: DataFrame, model: Centroids, metric: str, sink: str, c
                   watermark: str | None, output_mode: str) -> None:
     """Count assigned rows per event-time hour and cluster; each batch's changed rows go to ``sink``."""
     labelled = assign.assign(stream, model, metric, keep=["event_time"]).where(F.col("event_time").isNotNull())
-    labelled = labelled.withColumn("event_time", F.col("event_time").cast("timestamp"))
+    zone_free = isinstance(labelled.schema["event_time"].dataType, TimestampNTZType)
+    tz = stream.sparkSession.conf.get("spark.sql.session.timeZone")
+    if zone_free:
+        # Watermarks need an instant: read the stored wall clock as UTC, so hours
+        # align to the stored hours whatever the session's time zone.
+        labelled = labelled.withColumn("event_time", F.to_utc_timestamp(F.col("event_time").cast("timestamp"), tz))
     if watermark:
         labelled = labelled.withWatermark("event_time", watermark)
+    start = F.col("w.start")
+    if zone_free:
+        start = F.from_utc_timestamp(start, tz).cast("timestamp_ntz")
     counts = (labelled.groupBy(F.window("event_time", "1 hour").alias("w"), "cluster_id")
               .agg(F.count(F.lit(1)).alias("points"))
-              .select(F.col("w.start").cast("timestamp_ntz").alias("window_start"), "cluster_id", "points"))
+              .select(start.alias("window_start"), "cluster_id", "points"))
 
     def handle(batch: DataFrame, batch_id: int):
         batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(_batch_path(sink, batch_id))
