@@ -20,7 +20,7 @@ from ..operators import aggregate
 from ..operators.assign import split_assignable
 from ..plans.fit import DEFAULT_ITERATIONS, fit
 from ..session import path_exists, stage, work_dir
-from ..sinks.text import read_run_text, write_iteration, write_lines
+from ..sinks.text import read_run_text, write_lines, write_run
 from ..sources.seeds import DEFAULT_K, seed_set_rows, seed_set_summary
 from ..sources.tables import POINT_LINES, RUN_FILES, RUN_REQUESTS, SEED_FILES
 from ..sources.text import STATUS_BAD_WIDTH, classify_lines, parse_lines, points_from_lines
@@ -258,18 +258,6 @@ def kmeans_text_run_manhattan(spark: SparkSession, base_dir: str, set_name: str
     return kmeans_text_run_job(spark, base_dir, "manhattan", set_name, output_root=output_root)
 
 
-def write_run(spark: SparkSession, run, root: str, threads: int = 8) -> None:
-    """Write a finished run's history as text (refusing an existing root), files in parallel."""
-    from concurrent.futures import ThreadPoolExecutor
-    if path_exists(spark, root):
-        raise FileExistsError(f"output root {root} already exists")
-    with ThreadPoolExecutor(max_workers=threads) as pool:
-        futures = [pool.submit(write_iteration, spark, root, it, run.step_at(it).updated, run.step_at(it).cost)
-                   for it in run.iterations()]
-        for f in futures:
-            f.result()
-
-
 def write_run_text(spark: SparkSession, base_dir: str, set_name: str = DEFAULT_SET,
                    output_root: str | None = None) -> DataFrame:
     """Write the Euclidean run's history as text and read every line back as numbers."""

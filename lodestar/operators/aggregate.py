@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from . import kernel
 from .assign import FEATURES, as_double_vectors
 from ..session import ship_package
-from .model import Centroids, check_model_size, normalize_metric
+from .model import Centroids, as_model, check_model_size, normalize_metric
 
 # Above this width the element sums are combined in long form, which keeps
 # the aggregate within the code generator's field limit.
@@ -38,7 +38,7 @@ DRIVER_COMBINE_CONF = "lodestar.step.driverCombineBytes"
 
 def _partials(points: DataFrame, models, metric, features: str, group_col: str | None,
               group_keys) -> DataFrame:
-    models = list(models)
+    models = [as_model(m) for m in models]
     metrics = [normalize_metric(m) for m in (metric if isinstance(metric, (list, tuple)) else [metric] * len(models))]
     check_model_size(points.sparkSession, models)
     ship_package(points.sparkSession)
@@ -187,7 +187,7 @@ def step_many(points: DataFrame, models, metric, features: str = FEATURES) -> li
 
     ``metric`` is one metric for all models or a list with one per model.
     """
-    models = list(models)
+    models = [as_model(m) for m in models]
     if not models:
         return []
     return _results(_collect_totals(points, models, metric, features), models)
@@ -219,6 +219,7 @@ def lloyd_step(points: DataFrame, model: Centroids, metric: str, features: str =
     ``cost`` is the members' cost against the centroid they joined, so the
     column sums to the model's total cost.  Lazy: nothing runs until used.
     """
+    model = as_model(model)
     combined = _combine(_partials(points, [model], metric, features, None, None), model.d)
     return (combined.where(F.col("cluster_id").isNotNull())
             .select("cluster_id",
@@ -233,6 +234,7 @@ def update_centroids(points: DataFrame, model: Centroids, metric: str, features:
 
 def cost(points: DataFrame, model: Centroids, metric: str, features: str = FEATURES) -> DataFrame:
     """One row: cost (sum of point costs), assigned and left_out point counts."""
+    model = as_model(model)
     combined = _combine(_partials(points, [model], metric, features, None, None), model.d)
     return combined.agg(
         F.coalesce(F.sum(F.when(F.col("cluster_id").isNotNull(), F.col("cost"))), F.lit(0.0)).alias("cost"),

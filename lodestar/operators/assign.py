@@ -15,7 +15,7 @@ from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, S
 
 from . import kernel
 from ..session import ship_package
-from .model import Centroids, check_model_size, normalize_metric
+from .model import Centroids, as_model, check_model_size, normalize_metric
 
 FEATURES = "features"
 
@@ -65,6 +65,7 @@ def assign(points: DataFrame, model: Centroids, metric: str, keep=None, features
     Points that join no cluster are dropped, or kept with null cluster and
     distance when ``include_unassigned`` is set.
     """
+    model = as_model(model)
     metric = normalize_metric(metric)
     check_model_size(points.sparkSession, [model])
     ship_package(points.sparkSession)
@@ -105,6 +106,7 @@ def distances(points: DataFrame, model: Centroids, metric: str, keep=None,
     One row per point and centroid: the ``keep`` columns, ``cluster_id``,
     ``distance``.  Non-finite distances are kept as IEEE arithmetic gives them.
     """
+    model = as_model(model)
     metric = normalize_metric(metric)
     check_model_size(points.sparkSession, [model])
     ship_package(points.sparkSession)
@@ -137,7 +139,7 @@ def assign_many(points: DataFrame, models, metric: str, keep=None, features: str
     point joins no cluster of that model).
     """
     metric = normalize_metric(metric)
-    models = list(models)
+    models = [as_model(m) for m in models]
     check_model_size(points.sparkSession, models)
     ship_package(points.sparkSession)
     points = as_double_vectors(points, features)
@@ -174,6 +176,7 @@ def two_nearest(points: DataFrame, model: Centroids, metric: str, keep=None,
     ``second_cluster``, ``second_distance`` (second ones null when the point
     has only one finite distance).
     """
+    model = as_model(model)
     metric = normalize_metric(metric)
     check_model_size(points.sparkSession, [model])
     ship_package(points.sparkSession)
@@ -204,8 +207,7 @@ def two_nearest(points: DataFrame, model: Centroids, metric: str, keep=None,
     return points.select(*_inputs(keep, features)).mapInArrow(run, schema)
 
 
-def split_assignable(points: DataFrame, model: Centroids, metric: str, keep=None,
-                     features: str = FEATURES):
+def split_assignable(points: DataFrame, model, metric: str, keep=None, features: str = FEATURES):
     """(kept, rejected): assigned points, and points that join no cluster with a reason.
 
     ``rejected`` has the ``keep`` columns and ``reason``: 'null_features' or
@@ -218,3 +220,24 @@ def split_assignable(points: DataFrame, model: Centroids, metric: str, keep=None
                 .select(*(keep or []), F.when(F.col(features).isNull(), F.lit("null_features"))
                         .otherwise(F.lit("no_finite_distance")).alias("reason")))
     return kept, rejected
+
+
+def centroids_of(assigned: DataFrame, features: str = FEATURES) -> DataFrame:
+    """(cluster_id, centroid, size) from assigned points: the element-wise member means.
+
+    Element sums and one count per cluster (not d averages) keep the
+    aggregate within whole-stage code generation.
+    """
+    width = assigned.where(F.col(features).isNotNull()).select(F.size(features)).limit(1).collect()
+    d = width[0][0] if width else 0
+    sums = assigned.groupBy("cluster_id").agg(
+        F.count(F.lit(1)).alias("size"), *[F.sum(F.col(features)[i]).alias(f"s{i}") for i in range(d)])
+    return sums.select("cluster_id", F.array(*[F.col(f"s{i}") / F.col("size") for i in range(d)]).alias("centroid"),
+                       "size")
+
+
+def cost_of(assigned: DataFrame, metric: str) -> DataFrame:
+    """One row, ``cost``: summed point costs of assigned points (squared distances for Euclidean)."""
+    metric = normalize_metric(metric)
+    point_cost = F.col("distance") * F.col("distance") if metric == "euclidean" else F.col("distance")
+    return assigned.agg(F.coalesce(F.sum(point_cost), F.lit(0.0)).alias("cost"))

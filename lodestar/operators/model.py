@@ -122,3 +122,12 @@ def check_model_size(spark: SparkSession, models) -> int:
             f"centroid models take {total} bytes, above {MAX_MODEL_BYTES_CONF}={bound}; "
             "cluster fewer groups per job")
     return total
+
+
+def as_model(centroids) -> Centroids:
+    """A :class:`Centroids` from itself or from a small (cluster_id, centroid) DataFrame."""
+    if isinstance(centroids, Centroids):
+        return centroids
+    if isinstance(centroids, DataFrame):
+        return Centroids.from_df(centroids)
+    return Centroids.from_rows(centroids)

@@ -232,3 +232,34 @@ def fit_groups(points: DataFrame, group_col: str, seeds: Centroids, metric: str,
             runs[key].steps.append(res)
             current[key] = res.updated
     return runs
+
+
+def resume(points: DataFrame, root: str, after: int, metric: str, iterations: int = DEFAULT_ITERATIONS,
+           k: int = 10, features: str = FEATURES, cent_dir: str = CENT_DIR, cost_dir: str = COST_DIR) -> Run:
+    """Continue a run saved under ``root`` from the centroids written by iteration ``after``.
+
+    New iterations are numbered after + 1 .. iterations - 1 and written into
+    the same root; iterations already saved are not redone.
+    """
+    from ..sources.seeds import read_seed_file
+    start = read_seed_file(points.sparkSession, f"{root.rstrip('/')}/{after}/{cent_dir}", k)
+    spec = RunSpec(start, metric, iterations - after - 1, root, after + 1, cent_dir=cent_dir, cost_dir=cost_dir)
+    return fit_many(points, [spec], features, resume_existing=True)[0]
+
+
+def compare_runs(points: DataFrame, seed_sets: dict, metrics=("euclidean", "manhattan"),
+                 iterations: int = DEFAULT_ITERATIONS, features: str = FEATURES) -> DataFrame:
+    """Cost curves of every (metric, seed set) pair, all runs stepped together over the points.
+
+    Returns (metric, seed_set, iteration, cost, cost_drop) with cost_drop = 1 - cost / cost at iteration 0.
+    """
+    from ..operators.model import as_model
+    pairs = [(normalize_metric(m), name) for m in metrics for name in seed_sets]
+    runs = fit_many(points, [RunSpec(as_model(seed_sets[name]), m, iterations) for m, name in pairs], features)
+    rows = []
+    for (m, name), run in zip(pairs, runs):
+        first = run.steps[0].cost if run.steps else None
+        for it, cost, _ in run.cost_rows():
+            rows.append((m, name, it, cost, 1.0 - cost / first if first else None))
+    return points.sparkSession.createDataFrame(
+        rows, "metric string, seed_set string, iteration int, cost double, cost_drop double")

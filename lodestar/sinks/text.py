@@ -77,6 +77,21 @@ def write_iteration(spark: SparkSession, root: str, iteration: int, updated: Cen
     write_cost(spark, cost, cost_path)
 
 
+def write_run(spark: SparkSession, run, root: str, cent_dir: str = CENT_DIR, cost_dir: str = COST_DIR,
+              threads: int = 8) -> None:
+    """Write a finished run's history under ``root`` (refused when it exists), files in parallel."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    from ..session import path_exists
+    if path_exists(spark, root):
+        raise FileExistsError(f"output root {root} already exists")
+    with ThreadPoolExecutor(max_workers=threads) as pool:
+        futures = [pool.submit(write_iteration, spark, root, it, run.step_at(it).updated, run.step_at(it).cost,
+                               cent_dir, cost_dir) for it in run.iterations()]
+        for f in futures:
+            f.result()
+
+
 def read_run_text(spark: SparkSession, root: str):
     """Read a written run back as (iteration, kind, line_no, line) rows.
 

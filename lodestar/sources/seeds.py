@@ -141,6 +141,11 @@ def read_seed_file(spark: SparkSession, path: str, k: int = DEFAULT_K) -> Centro
     return seeds.sets[path]
 
 
+def read_centroids(spark: SparkSession, path: str, k: int = DEFAULT_K) -> DataFrame:
+    """(cluster_id, centroid) of the first k non-blank lines of a seed or saved centroid file."""
+    return read_seed_file(spark, path, k).to_df(spark)
+
+
 def require_width(model: Centroids, width: int | None, name: str = "seeds") -> Centroids:
     if width is not None and model.d != width:
         raise ValueError(f"{name} have width {model.d}, expected {width}")

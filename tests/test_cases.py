@@ -222,3 +222,36 @@ def test_staging_levels_give_the_same_run(spark, level):
     finally:
         spark.conf.unset("lodestar.stage.storageLevel")
     assert [c for _, c, _ in got.cost_rows()] == pytest.approx([c for _, c, _ in want.cost_rows()], rel=1e-12)
+
+
+def test_update_and_cost_from_assigned_points(spark):
+    vecs = [[float(i % 7), float(i % 3)] for i in range(90)] + [[math.nan, 1.0]]
+    seeds = Centroids.from_vectors([[0.0, 0.0], [6.0, 2.0]])
+    from lodestar import centroids_of, cost_of
+    for metric in ("euclidean", "manhattan"):
+        assigned = assign(points(spark, vecs), seeds.to_df(spark), metric, keep=["features"])
+        res = step(points(spark, vecs), seeds, metric)
+        got = {r.cluster_id: (r.centroid, r.size) for r in centroids_of(assigned).collect()}
+        assert {c: s for c, (_, s) in got.items()} == res.sizes
+        for cid, vec in res.updated.rows():
+            assert got[cid][0] == pytest.approx(vec, rel=1e-12)
+        assert cost_of(assigned, metric).collect()[0].cost == pytest.approx(res.cost, rel=1e-12)
+
+
+def test_resume_from_saved_root_and_compare_runs(spark, tmp_path):
+    from lodestar import compare_runs, read_centroids, resume
+    vecs = [[float((i * 5) % 17), float((i * 3) % 7)] for i in range(200)]
+    pts = points(spark, vecs)
+    seeds = Centroids.from_vectors([[0.0, 0.0], [8.0, 3.0], [16.0, 6.0]])
+    root = str(tmp_path / "run")
+    whole = fit(pts, seeds, "manhattan", iterations=5)
+    fit(pts, seeds, "manhattan", iterations=2, output=root)
+    assert [r.centroid for r in read_centroids(spark, f"{root}/1/cent").orderBy("cluster_id").collect()] == \
+        [v for _, v in whole.step_at(1).updated.rows()]
+    rest = resume(pts, root, after=1, metric="manhattan", iterations=5)
+    assert list(rest.iterations()) == [2, 3, 4]
+    assert [c for _, c, _ in rest.cost_rows()] == pytest.approx([c for _, c, _ in whole.cost_rows()][2:], rel=1e-12)
+    grid = compare_runs(pts, {"a": seeds, "b": seeds.to_df(spark)}, iterations=3).collect()
+    assert len(grid) == 12
+    a = sorted((r.iteration, r.cost) for r in grid if r.metric == "manhattan" and r.seed_set == "a")
+    assert [c for _, c in a] == pytest.approx([c for _, c, _ in whole.cost_rows()][:3], rel=1e-12)
