@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import aggregate, assign
-from ..operators.model import Centroids, normalize_metric
+from ..operators.model import Centroids
 from ..plans.fit import DEFAULT_ITERATIONS, fit
 from ..session import work_dir
 from ..sources.seeds import DEFAULT_K
@@ -94,7 +94,7 @@ def update_centroids(spark: SparkSession, base_dir: str, set_name: str = DEFAULT
     """One centroid update from the seeds under each metric (mean update for both)."""
     ws = workspace(spark, base_dir)
     seeds = ws.seeds(set_name, k)
-    results = aggregate.step_many(ws.points(), [seeds, seeds], list(METRIC_ORDER))
+    results = aggregate.step_many(ws.scan(), [seeds, seeds], list(METRIC_ORDER))
     rows = [(metric, cid, vec, res.sizes[cid])
             for metric, res in zip(METRIC_ORDER, results) for cid, vec in res.updated.rows()]
     return spark.createDataFrame(rows, "metric string, cluster_id int, centroid array<double>, size long")
@@ -105,7 +105,7 @@ def cost_job(spark: SparkSession, base_dir: str, metric: str, k: int = DEFAULT_K
     ws = workspace(spark, base_dir)
     sets = ws.usable_sets(k)
     names = sorted(sets)
-    results = aggregate.step_many(ws.points(), [sets[n] for n in names], metric)
+    results = aggregate.step_many(ws.scan(), [sets[n] for n in names], metric)
     rows = [(n, res.cost, res.assigned, res.unassigned) for n, res in zip(names, results)]
     return spark.createDataFrame(rows, "set_name string, cost double, assigned long, left_out long")
 
@@ -170,7 +170,7 @@ def kmeans_run_job(spark: SparkSession, base_dir: str, metric: str, set_name: st
     root = output_root or work_dir(spark)
     seeds = ws.seeds(set_name, k)
     run = fit(ws.points(), seeds, metric, iterations, output=root, width=WIDTH)
-    ws._runs[((VECTORS, "features"), normalize_metric(metric), (set_name, k), iterations)] = run
+    ws.remember(ws.run_key(metric, set_name, k, iterations), run)
     _, rejected = assign.split_assignable(ws.table(VECTORS), run.final, metric, keep=ROW_KEYS + ["source"])
     rejected.write.mode("errorifexists").parquet(f"{root.rstrip('/')}/unassigned")
     return run.history(spark)
@@ -231,7 +231,7 @@ def score_final_centroids(spark: SparkSession, base_dir: str, set_name: str = DE
     """Score the final centroids of each metric's run, as a 21st iteration would."""
     ws = workspace(spark, base_dir)
     runs = ws.both_runs(set_name)
-    results = aggregate.step_many(ws.points(), [runs[m].final for m in METRIC_ORDER], list(METRIC_ORDER))
+    results = aggregate.step_many(ws.scan(), [runs[m].final for m in METRIC_ORDER], list(METRIC_ORDER))
     rows = [(m, res.cost, runs[m].steps[-1].cost, res.assigned) for m, res in zip(METRIC_ORDER, results)]
     return spark.createDataFrame(rows, "metric string, final_cost double, last_cost double, assigned long")
 
@@ -283,7 +283,7 @@ def membership_changes(spark: SparkSession, base_dir: str, set_name: str = DEFAU
     parts = []
     for m in METRIC_ORDER:
         models = [runs[m].step_at(it).model for it in runs[m].iterations()]
-        labelled = assign.assign_many(ws.points(), models, m)
+        labelled = assign.assign_many(ws.scan(), models, m)
         r = len(models)
         flags = labelled.select(F.posexplode(F.transform(
             F.sequence(F.lit(1), F.lit(r - 1)),

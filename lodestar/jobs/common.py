@@ -76,6 +76,21 @@ class Workspace:
             self._points[key] = stage(_parallel_points(df))
         return self._points[key]
 
+    def scan(self, table: str = VECTORS) -> DataFrame:
+        """The ``features`` of ``table`` for a single pass: staged points if already staged, else a pruned scan."""
+        staged = self._points.get((table, "features"))
+        if staged is not None:
+            return staged
+        return self.table(table).select("features")
+
+    def remember(self, key, run: Run) -> None:
+        """Keep a run computed elsewhere (for instance one that also wrote files) for later reports."""
+        self._runs[key] = run
+
+    def run_key(self, metric: str, set_name: str = DEFAULT_SET, k: int = DEFAULT_K,
+                iterations: int = DEFAULT_ITERATIONS, points_key=(VECTORS, "features")):
+        return (points_key, normalize_metric(metric), (set_name, k), iterations)
+
     def stage_custom(self, key, df: DataFrame, reliable: bool = False) -> DataFrame:
         """Stage a derived point set (e.g. deduplicated points) under ``key``."""
         if key not in self._points:

@@ -136,7 +136,7 @@ def seed_cost_lines(spark: SparkSession, base_dir: str, k: int = DEFAULT_K) -> D
     names = sorted(sets)
     models = [sets[n] for n in names for _ in METRIC_ORDER]
     metrics = [m for _ in names for m in METRIC_ORDER]
-    results = aggregate.step_many(ws.points(), models, metrics)
+    results = aggregate.step_many(ws.scan(), models, metrics)
     rows = []
     for i, res in enumerate(results):
         name, metric = names[i // len(METRIC_ORDER)], metrics[i]
