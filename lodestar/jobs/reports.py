@@ -211,3 +211,22 @@ def incremental_label_new_points(spark: SparkSession, base_dir: str,
         labels = labels.join(done, ["point_id", "ingested_at"], "left_anti")
     labels.write.mode("append").parquet(path)
     return spark.read.parquet(path).where(F.col("ingested_at") >= F.lit(cutoff))
+
+
+def final_cost_by_source(spark: SparkSession, base_dir: str, set_name: str = DEFAULT_SET) -> DataFrame:
+    """Per metric and feed: rows, rows joining a cluster, and their cost against the final model.
+
+    Shows which feed drives a run's cost; the costs of one metric add up to
+    the final model's total cost.
+    """
+    parts = []
+    for m in METRIC_ORDER:
+        labelled = assign.assign(_vectors(spark, base_dir).select("source", "features"),
+                                 _final(spark, base_dir, m, set_name), m, keep=["source"], include_unassigned=True)
+        point_cost = F.col("distance") * F.col("distance") if m == "euclidean" else F.col("distance")
+        parts.append(labelled.groupBy("source").agg(
+            F.count(F.lit(1)).alias("points"), F.count("cluster_id").alias("assigned"),
+            F.coalesce(F.sum(point_cost), F.lit(0.0)).alias("cost"))
+            .select(F.lit(m).alias("metric"), "source", "points", "assigned", "cost",
+                    (F.col("cost") / F.col("assigned")).alias("mean_cost")))
+    return parts[0].unionByName(parts[1])

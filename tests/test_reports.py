@@ -166,3 +166,12 @@ def test_duplicate_vectors_match_brute_force(spark, sf001, vectors):
     want = sorted((g["rows"], len(g["ids"]), g["first"]) for g in groups.values() if g["rows"] > 1)
     got = sorted((r.row_count, r.ids, r.first_ingested) for r in quality.duplicate_vectors(spark, sf001).collect())
     assert got == want
+
+
+def test_cost_by_source_adds_up_to_final_cost(spark, sf001):
+    totals = {r.metric: r.final_cost for r in clustering.score_final_centroids(spark, sf001).collect()}
+    rows = reports.final_cost_by_source(spark, sf001).collect()
+    for metric, total in totals.items():
+        assert sum(r.cost for r in rows if r.metric == metric) == pytest.approx(total, rel=1e-9)
+    assert sum(r.points for r in rows if r.metric == "euclidean") == \
+        clustering.workspace(spark, sf001).table("vectors").count()
