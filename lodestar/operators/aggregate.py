@@ -45,6 +45,10 @@ def _partials(points: DataFrame, models, metric, features: str, group_col: str |
     points = as_double_vectors(points, features)
     d = models[0].d if models else 0
     keys = list(group_keys) if group_col else None
+    grouped = kernel.GroupedModels(models) if group_col else None
+    if group_col and len(set(metrics)) != 1:
+        raise ValueError("per-group steps use one metric for every group")
+    group_metric = metrics[0] if metrics else None
 
     def run(batches):
         totals = [kernel.StepTotals(m) for m in models]
@@ -58,15 +62,24 @@ def _partials(points: DataFrame, models, metric, features: str, group_col: str |
                     tot.add(X, idx, kernel.point_cost(best, met), missing)
             else:
                 codes = kernel.group_codes(batch.column(batch.schema.get_field_index(group_col)), keys)
-                for code in np.unique(codes):
-                    if code < 0:
-                        continue
-                    rows = codes == code
-                    sel = rows[valid]
-                    Xg = X[sel]
-                    model, met = models[code], metrics[code]
-                    idx, best = kernel.nearest(kernel.distance_matrix(Xg, model.centers, met))
-                    totals[code].add(Xg, idx, kernel.point_cost(best, met), int((rows & ~valid).sum()))
+                known = codes >= 0
+                missing_rows = known & ~valid
+                if missing_rows.any():
+                    for code, n_missing in zip(*np.unique(codes[missing_rows], return_counts=True)):
+                        totals[code].unassigned += int(n_missing)
+                sel = known[valid]
+                Xg, cg = X[sel], codes[valid][sel]
+                slot, best = grouped.nearest(Xg, cg, group_metric)
+                cost = kernel.point_cost(best, group_metric)
+                unassigned = np.bincount(cg[slot < 0], minlength=len(models))
+                count, costs, sums = kernel.grouped_totals(Xg, cg, slot, cost, len(models), grouped.kmax)
+                for g, tot in enumerate(totals):
+                    k = models[g].k
+                    block = slice(g * grouped.kmax, g * grouped.kmax + k)
+                    tot.count += count[block]
+                    tot.cost += costs[block]
+                    tot.sums += sums[block]
+                    tot.unassigned += int(unassigned[g])
         out = []
         for no, tot in enumerate(totals):
             out.extend(tot.rows(no))

@@ -172,3 +172,53 @@ def group_codes(col, keys: list) -> np.ndarray:
     if None in keys and col.null_count:
         codes[~col.is_valid().to_numpy(zero_copy_only=False)] = keys.index(None)
     return codes
+
+
+class GroupedModels:
+    """Several models, one per group, padded to a common k so one batch is scored at once.
+
+    Padded centroid slots are NaN, so their distances are NaN and never win.
+    """
+
+    def __init__(self, models):
+        self.models = list(models)
+        self.kmax = max((m.k for m in self.models), default=0)
+        d = self.models[0].d if self.models else 0
+        self.centers = np.full((len(self.models), self.kmax, d), np.nan)
+        self.ids = np.full((len(self.models), self.kmax), -1, dtype=np.int64)
+        for g, m in enumerate(self.models):
+            self.centers[g, :m.k] = m.centers
+            self.ids[g, :m.k] = np.asarray(m.ids, dtype=np.int64)
+
+    def nearest(self, X: np.ndarray, codes: np.ndarray, metric: str):
+        """(slot, distance) of each row's nearest centroid within its own group's model."""
+        m, d = X.shape
+        acc = np.zeros((m, self.kmax))
+        if m == 0 or self.kmax == 0:
+            return np.full(m, -1, dtype=np.int64), np.full(m, np.nan)
+        l2 = metric == EUCLIDEAN
+        with np.errstate(all="ignore"):
+            for i in range(d):
+                t = X[:, i, None] - self.centers[codes, :, i]
+                if l2:
+                    np.multiply(t, t, out=t)
+                else:
+                    np.abs(t, out=t)
+                acc += t
+            if l2:
+                np.sqrt(acc, out=acc)
+        return nearest(acc)
+
+
+def grouped_totals(X: np.ndarray, codes: np.ndarray, slot: np.ndarray, cost: np.ndarray, groups: int, kmax: int):
+    """(count, cost, sums) per (group, slot) as arrays of shape (groups*kmax,) and (groups*kmax, d)."""
+    ok = slot >= 0
+    key = codes[ok] * kmax + slot[ok]
+    size = groups * kmax
+    count = np.bincount(key, minlength=size)
+    costs = np.bincount(key, weights=cost[ok], minlength=size)
+    Xo = X[ok]
+    sums = np.zeros((size, X.shape[1]))
+    for i in range(X.shape[1]):
+        sums[:, i] = np.bincount(key, weights=Xo[:, i], minlength=size)
+    return count, costs, sums
