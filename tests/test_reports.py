@@ -175,3 +175,18 @@ def test_cost_by_source_adds_up_to_final_cost(spark, sf001):
         assert sum(r.cost for r in rows if r.metric == metric) == pytest.approx(total, rel=1e-9)
     assert sum(r.points for r in rows if r.metric == "euclidean") == \
         clustering.workspace(spark, sf001).table("vectors").count()
+
+
+def test_cost_change_report_follows_the_cost_curve(spark, sf001):
+    costs = {}
+    for r in clustering.cost_history(spark, sf001).collect():
+        costs.setdefault(r.metric, {})[r.iteration] = r.cost
+    got = {(r.metric, r.iteration): r for r in clustering.cost_change_report(spark, sf001).collect()}
+    for metric, curve in costs.items():
+        low = min(curve.values())
+        for i in range(1, len(curve)):
+            r = got[(metric, i)]
+            change = curve[i] - curve[i - 1]
+            assert r.change == change and r.relative == change / curve[i - 1]
+            assert r.rose == (change > 1e-9 * abs(curve[i - 1]))
+            assert r.lowest == (abs(curve[i] - low) <= 1e-12 * abs(low))
