@@ -228,5 +228,5 @@ def final_cost_by_source(spark: SparkSession, base_dir: str, set_name: str = DEF
             F.count(F.lit(1)).alias("points"), F.count("cluster_id").alias("assigned"),
             F.coalesce(F.sum(point_cost), F.lit(0.0)).alias("cost"))
             .select(F.lit(m).alias("metric"), "source", "points", "assigned", "cost",
-                    (F.col("cost") / F.col("assigned")).alias("mean_cost")))
+                    F.try_divide(F.col("cost"), F.col("assigned")).alias("mean_cost")))
     return parts[0].unionByName(parts[1])
