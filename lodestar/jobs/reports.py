@@ -207,7 +207,8 @@ def incremental_label_new_points(spark: SparkSession, base_dir: str,
     labels = assign.assign(new, model, "euclidean", keep=["point_id", "ingested_at"], include_unassigned=True)
     path = labels_path or f"{work_dir(spark)}/labels"
     if path_exists(spark, path):
-        done = spark.read.parquet(path).select("point_id", "ingested_at").distinct()
+        done = (spark.read.parquet(path).where(F.col("ingested_at") >= F.lit(cutoff))
+                .select("point_id", "ingested_at").distinct())
         labels = labels.join(done, ["point_id", "ingested_at"], "left_anti")
     labels.write.mode("append").parquet(path)
     return spark.read.parquet(path).where(F.col("ingested_at") >= F.lit(cutoff))

@@ -35,12 +35,16 @@ def test_run_job_refuses_existing_root(spark, sf0001, scratch):
         clustering.kmeans_run_manhattan(spark, sf0001, output_root=f"{scratch}/taken")
 
 
-def test_validate_vectors_writes_reasons_and_passes_ok_rows(spark, sf0001, scratch):
+def test_validate_vectors_quarantines_rejects_and_passes_ok_rows(spark, sf0001, scratch):
     report = {(r.source, r.reason): r.row_count for r in
               quality.validate_vectors(spark, sf0001, output_root=f"{scratch}/v").collect()}
-    ok = spark.read.parquet(f"{scratch}/v/reason=ok")
+    quarantine = spark.read.parquet(f"{scratch}/v/quarantine")
+    assert quarantine.count() == sum(n for (_, reason), n in report.items() if reason != "ok")
+    assert quarantine.where("reason = 'ok'").count() == 0
+    vec = clustering.workspace(spark, sf0001).table("vectors")
+    ok = quality.valid_vectors(vec)
     assert ok.count() == sum(n for (_, reason), n in report.items() if reason == "ok")
-    assert set(ok.columns) == {"point_id", "source", "features", "event_time", "ingested_at"}
+    assert ok.columns == vec.columns
 
 
 def test_incremental_labels_rerun_adds_nothing(spark, sf0001, scratch):
