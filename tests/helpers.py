@@ -11,7 +11,7 @@ def _key(v):
     if isinstance(v, float):
         if math.isnan(v):
             return (1, "nan")
-        return (2, f"{v:.6g}")
+        return (2, f"{v:.10g}")
     if isinstance(v, (list, tuple)):
         return (3, tuple(_key(x) for x in v))
     return (4, str(v))
