@@ -66,11 +66,15 @@ def unassignable_points(spark: SparkSession, base_dir: str, set_name: str = DEFA
                         k: int = DEFAULT_K) -> DataFrame:
     """Points that join no cluster under each metric, with the reason."""
     seeds = workspace(spark, base_dir).seeds(set_name, k)
-    parts = []
-    for metric in METRIC_ORDER:
-        _, rejected = assign.split_assignable(_vectors(spark, base_dir), seeds, metric, keep=ROW_KEYS)
-        parts.append(rejected.select(F.lit(metric).alias("metric"), *ROW_KEYS, "reason"))
-    return parts[0].unionByName(parts[1])
+    both = assign.assign_many(_vectors(spark, base_dir), [seeds, seeds], list(METRIC_ORDER),
+                              keep=ROW_KEYS + ["features"])
+    per_metric = both.select(*ROW_KEYS, F.col("features").isNull().alias("no_features"),
+                             F.posexplode("clusters").alias("pos", "cluster_id"))
+    metric = F.element_at(F.array(*[F.lit(m) for m in METRIC_ORDER]), F.col("pos") + 1)
+    return (per_metric.where(F.col("cluster_id").isNull())
+            .select(metric.alias("metric"), *ROW_KEYS,
+                    F.when(F.col("no_features"), F.lit("null_features"))
+                    .otherwise(F.lit("no_finite_distance")).alias("reason")))
 
 
 def metric_disagreement(spark: SparkSession, base_dir: str, set_name: str = DEFAULT_SET,
@@ -280,17 +284,23 @@ def membership_changes(spark: SparkSession, base_dir: str, set_name: str = DEFAU
     """
     ws = workspace(spark, base_dir)
     runs = ws.both_runs(set_name)
-    parts = []
+    models, metrics, offsets = [], [], {}
     for m in METRIC_ORDER:
-        models = [runs[m].step_at(it).model for it in runs[m].iterations()]
-        labelled = assign.assign_many(ws.scan(), models, m)
-        r = len(models)
-        flags = labelled.select(F.posexplode(F.transform(
-            F.sequence(F.lit(1), F.lit(r - 1)),
-            lambda i: (~F.col("clusters")[i].eqNullSafe(F.col("clusters")[i - 1])).cast("long"))).alias("pos", "moved"))
-        parts.append(flags.groupBy((F.col("pos") + 1).cast("int").alias("iteration"))
-                     .agg(F.sum("moved").alias("moved")).select(F.lit(m).alias("metric"), "iteration", "moved"))
-    return parts[0].unionByName(parts[1])
+        offsets[m] = len(models)
+        for it in runs[m].iterations():
+            models.append(runs[m].step_at(it).model)
+            metrics.append(m)
+    labelled = assign.assign_many(ws.scan(), models, metrics)
+    def change_flag(metric, first):
+        def flag(i):
+            return F.struct(F.lit(metric).alias("metric"), (i - first).cast("int").alias("iteration"),
+                            (~F.col("clusters")[i].eqNullSafe(F.col("clusters")[i - 1])).cast("long").alias("moved"))
+        return flag
+
+    per_metric = [F.transform(F.sequence(F.lit(offsets[m] + 1), F.lit(offsets[m] + len(runs[m].steps) - 1)),
+                              change_flag(m, offsets[m])) for m in METRIC_ORDER]
+    flags = labelled.select(F.inline(F.concat(*per_metric)))
+    return flags.groupBy("metric", "iteration").agg(F.sum("moved").alias("moved"))
 
 
 # ---------------------------------------------------------------- other tables

@@ -131,15 +131,16 @@ def distances(points: DataFrame, model: Centroids, metric: str, keep=None,
     return points.select(*_inputs(keep, features)).mapInArrow(run, schema)
 
 
-def assign_many(points: DataFrame, models, metric: str, keep=None, features: str = FEATURES) -> DataFrame:
+def assign_many(points: DataFrame, models, metric, keep=None, features: str = FEATURES) -> DataFrame:
     """Nearest centroid of each point under several models in one pass.
 
+    ``metric`` is one metric for all models or a list with one per model.
     Output: the ``keep`` columns, ``clusters array<int>`` and
     ``distances array<double>`` with one element per model (null where the
     point joins no cluster of that model).
     """
-    metric = normalize_metric(metric)
     models = [as_model(m) for m in models]
+    metrics = [normalize_metric(m) for m in (metric if isinstance(metric, (list, tuple)) else [metric] * len(models))]
     check_model_size(points.sparkSession, models)
     ship_package(points.sparkSession)
     points = as_double_vectors(points, features)
@@ -155,8 +156,8 @@ def assign_many(points: DataFrame, models, metric: str, keep=None, features: str
             n = batch.num_rows
             cid = np.full((n, r), -1, dtype=np.int64)
             dist = np.full((n, r), np.nan)
-            for j, model in enumerate(models):
-                idx, best = kernel.nearest(kernel.distance_matrix(X, model.centers, metric))
+            for j, (model, met) in enumerate(zip(models, metrics)):
+                idx, best = kernel.nearest(kernel.distance_matrix(X, model.centers, met))
                 cid[valid, j] = _ids_of(model, idx)
                 dist[valid, j] = best
             none = (cid < 0).reshape(-1)
