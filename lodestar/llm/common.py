@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import ship_package, stage
@@ -44,6 +44,11 @@ def slices(batches: Iterator[pa.RecordBatch], text: int, max_bytes: int = 4_000_
             start = end
 
 
+def row_number_of(column: str | None) -> Column:
+    """``column``, or a number for each row that holds for one read of its table only."""
+    return F.col(column) if column else F.monotonically_increasing_id()
+
+
 def table_dir(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 

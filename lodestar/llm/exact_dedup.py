@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .common import staged
+from .common import row_number_of, staged
 
 BLOCK_BYTES = 4096
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -39,7 +39,7 @@ def _complete(parts: DataFrame) -> DataFrame:
     return staged(parts.withColumn("named", named).filter("named = parts").drop("named"))
 
 
-def name_documents(docs: DataFrame, text: str = "text", id_column: str = "doc_id",
+def name_documents(docs: DataFrame, text: str = "text", id_column: str = "doc_id", row_column: str | None = None,
                    block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """One row per document: ``row``, ``doc_id``, ``text_sha256`` and the identity (``level``, ``name``).
 
@@ -47,7 +47,7 @@ def name_documents(docs: DataFrame, text: str = "text", id_column: str = "doc_id
     it is null where no other text is the same.
     """
     rows = docs.select(
-        F.monotonically_increasing_id().alias("row"),
+        row_number_of(row_column).alias("row"),
         F.col(id_column).alias("doc_id"),
         normalised(F.col(text)).cast("binary").alias("bytes"),
     ).withColumn("parts", F.greatest(F.lit(1), F.ceil(F.length("bytes") / block_bytes)).cast("int"))
@@ -78,16 +78,17 @@ def name_documents(docs: DataFrame, text: str = "text", id_column: str = "doc_id
     return documents.drop("parts", "name").join(identities, "row", "left")
 
 
-def exact_duplicates(docs: DataFrame, text: str = "text", id_column: str = "doc_id") -> DataFrame:
+def exact_duplicates(docs: DataFrame, text: str = "text", id_column: str = "doc_id",
+                     row_column: str | None = None) -> DataFrame:
     """Find documents whose texts are equal but for the case of A-Z.
 
     One row per input row: ``doc_id``, ``keep_id`` (id of the row that stays,
     the largest of its group), ``group_size``, ``kept``, ``text_sha256`` (of the
-    normalised text) and ``row`` (its place in ``docs``).  Null texts count as
+    normalised text) and ``row`` (``row_column``, or its place in ``docs``).  Null texts count as
     empty and are equal to each other; of rows that repeat an id and a text one
     stays; null ids stay only if all ids of the group are null.
     """
-    named = staged(name_documents(docs, text, id_column))
+    named = staged(name_documents(docs, text, id_column, row_column))
     copied = named.filter("name is not null")
     groups = copied.groupBy("level", "name").agg(
         F.max(F.struct("doc_id", "row")).alias("keep"), F.count(F.lit(1)).alias("group_size"))

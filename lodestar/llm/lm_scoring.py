@@ -118,6 +118,13 @@ class TextModel:
             by_count = np.log((1 - self.share) * counts / max(1, self.train_tokens))
         return np.logaddexp(np.log(self.share) + by_attention, by_count) / np.log(10)
 
+    def mixed_column(self) -> Column:
+        """The same from columns ``by_attention`` and ``c`` (null if the word is unknown)."""
+        by_model = F.col("by_attention") + float(np.log(self.share))
+        by_count = F.log(F.col("c") * ((1 - self.share) / max(1, self.train_tokens)))
+        larger = F.greatest(by_model, by_count)  # of one null value the other
+        return (larger + F.coalesce(F.log1p(F.exp(-F.abs(by_model - by_count))), F.lit(0.0))) / float(np.log(10))
+
 
 def fit(sample: list[str], model: bytes, counts: dict[bytes, int], train_tokens: int, steps: int = 1500) -> TextModel:
     """Train the attention model on ``sample`` and weigh it against the counts on a tenth left out."""
@@ -170,7 +177,10 @@ def score_texts(docs: DataFrame, held_out: Column, model: bytes, text: str = "te
     documents, train_tokens, distinct = counts.agg(
         F.max(F.when(F.col("word") == "", F.col("c"))), F.sum("c"), F.count(F.lit(1))).first()
     documents, train_tokens = documents or 0, train_tokens or 0
-    frequent = {r["word"].encode(): r["c"] for r in counts.orderBy(F.desc("c"), "word").limit(FREQUENT).collect()}
+    words = counts.filter("word <> ''")
+    frequent = {r["word"].encode(): r["c"] for r in words.orderBy(F.desc("c"), "word").limit(FREQUENT).collect()}
+    least = min(frequent.values(), default=0)
+    frequent[END] = documents
     one_in = max(1, documents // SAMPLE_DOCUMENTS)
     drawn = training.filter(F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(one_in)) == 0).filter(
         F.length("text") <= SAMPLE_CHARS).select("doc_id", "text").limit(2 * SAMPLE_DOCUMENTS)
@@ -186,30 +196,32 @@ def score_texts(docs: DataFrame, held_out: Column, model: bytes, text: str = "te
             sizes = np.array([len(t) for t in texts])
             first = np.cumsum(sizes) - sizes
             known = seen > 0
-            sums = [np.add.reduceat(x, first) for x in (
-                known.astype(np.int64), np.where(known, np.log10(seen + 0.1), 0.0), scorer.mixed(by_attention, seen))]
+            sums = [np.add.reduceat(np.where(known, x, 0), first) for x in (
+                np.ones(len(seen), dtype=np.int64), np.log10(seen + 0.1), scorer.mixed(by_attention, seen))]
             every = [w for t in texts for w in t]
             rare = np.flatnonzero(~known)
             offsets = np.searchsorted(rare, np.r_[first, len(every)]).astype(np.int32)
             words = pa.array([every[i] for i in rare.tolist()], pa.binary()).cast(pa.string())
+            others = pa.StructArray.from_arrays([words, pa.array(by_attention[rare])], ["word", "by_attention"])
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:2], pa.array(sizes), *map(pa.array, sums), pa.ListArray.from_arrays(offsets, words)],
+                [*batch.columns[:2], pa.array(sizes), *map(pa.array, sums), pa.ListArray.from_arrays(offsets, others)],
                 ["doc_id", "held_out", "n_tokens", "n_known", "known", "score", "rare"])
 
     kind = docs.schema[id_column].dataType.simpleString()
     scored = staged(map_arrow(
-        rows, run, f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, known double, score double, rare array<string>"
+        rows, run, f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, known double, score double, "
+                   "rare array<struct<word:string,by_attention:double>>"
     ).withColumn("row", F.monotonically_increasing_id()))
-    least = min(frequent.values(), default=0)
-    others = counts.filter((F.col("c") <= least) & (F.col("word") != ""))
-    found = scored.select("row", F.explode("rare").alias("word")).join(others, "word", "left")
+    others = words.filter(F.col("c") <= least)  # few enough of each for a join
+    found = scored.select("row", F.inline("rare")).join(others, "word", "left")
     smoothed = F.log10(F.coalesce("c", F.lit(0)) + 0.1)
-    looked_up = found.groupBy("row").agg(F.count("c").alias("n_rare"), F.sum(smoothed).alias("by_rare"))
+    looked_up = found.groupBy("row").agg(
+        F.count("c").alias("n_rare"), F.sum(smoothed).alias("by_rare"), F.sum(shared.value.mixed_column()).alias("rare_score"))
     total = np.log10(train_tokens + 0.1 * (distinct + 1))
     return scored.drop("rare").join(looked_up, "row", "left").select(
         "doc_id", "held_out", "n_tokens",
         (F.col("n_known") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
         F.lit(train_tokens).cast("long").alias("train_tokens"),
         (F.col("known") + F.coalesce("by_rare", F.lit(0.0)) - F.col("n_tokens") * F.lit(float(total))).alias("base_score"),
-        "score",
+        (F.col("score") + F.coalesce("rare_score", F.lit(0.0))).alias("score"),
     )

@@ -19,11 +19,12 @@ from .secret_scan import find_secrets
 from .simhash_dedup import near_duplicates
 from .source_mixing import mix_sources
 from .token_counts import count_tokens
-from .toxicity import fit, score_toxicity
+from .toxicity import Tagger, fit, score_toxicity
 from .url_rules import judge_urls
 from .vector_search import nearest_vectors
 
 SHINGLE_WORDS, MAX_BITS = 3, 3  # SimHash: words in a shingle, bits in which near fingerprints may differ
+HELD_OUT = 2  # fold of documents whose toxicity labels aren't learned
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> bytes:
@@ -53,13 +54,16 @@ def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     return mix.select("doc_id", "mix.size", "mix.source_size", "mix.target", "mix.taken", "mix.copies")
 
 
+def toxicity_tagger(spark: SparkSession, docs: DataFrame, base_dir: str) -> Tagger:
+    """A tagger that learned from three quarters of the labelled documents; the rest is left to measure it."""
+    return fit(docs, read(spark, base_dir, "labels").filter(remainder("doc_id", 4) != HELD_OUT))
+
+
 def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Toxicity of every document by a tagger that learned from three quarters of the labelled ones."""
+    """Toxicity of every document, and whether the tagger was kept from its label."""
     docs = read(spark, base_dir, "documents").select("doc_id", "text")
-    held_out = remainder("doc_id", 4) == 2
-    tagger = fit(docs, read(spark, base_dir, "labels").filter(~held_out))
-    scored = score_toxicity(docs, tagger)
-    return scored.select("doc_id", held_out.alias("held_out"), "toxicity.score", "toxicity.predicted", "toxicity.spans")
+    scored = score_toxicity(docs, toxicity_tagger(spark, docs, base_dir))
+    return scored.select("doc_id", (remainder("doc_id", 4) == HELD_OUT).alias("held_out"), "toxicity.score", "toxicity.predicted", "toxicity.spans")
 
 
 def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:

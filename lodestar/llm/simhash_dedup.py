@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from .common import map_arrow, staged
+from .common import map_arrow, row_number_of, staged
 from .components import connected_components
 
 BITS = 64
@@ -44,8 +44,12 @@ def fingerprint(text: str | None, words: int = 3) -> int:
     return int(np.packbits(counts * 2 > n).view(np.uint64)[0])
 
 
-def fingerprints(docs: DataFrame, words: int = 3, text: str = "text", id_column: str = "doc_id") -> DataFrame:
-    """``doc_id``, ``row`` (place in ``docs``) and signed 64-bit ``fingerprint`` of every row; texts without words have 0."""
+def fingerprints(docs: DataFrame, words: int = 3, text: str = "text", id_column: str = "doc_id",
+                 row_column: str | None = None) -> DataFrame:
+    """``doc_id``, ``row`` and signed 64-bit ``fingerprint`` of every row; texts without words have 0.
+
+    ``row`` is ``row_column``, or a row's place in ``docs``.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -53,9 +57,9 @@ def fingerprints(docs: DataFrame, words: int = 3, text: str = "text", id_column:
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(found.view(np.int64))],
                                              ["doc_id", "row", "fingerprint"])
 
-    kind = docs.schema[id_column].dataType.simpleString()
-    rows = docs.select(F.col(id_column).alias("doc_id"), F.monotonically_increasing_id().alias("row"), F.col(text).alias("text"))
-    return map_arrow(rows, run, f"doc_id {kind}, row long, fingerprint long")
+    rows = docs.select(F.col(id_column).alias("doc_id"), row_number_of(row_column).alias("row"), F.col(text).alias("text"))
+    kinds = [f.dataType.simpleString() for f in rows.schema]
+    return map_arrow(rows, run, f"doc_id {kinds[0]}, row {kinds[1]}, fingerprint long")
 
 
 def shared_blocks(distance: int) -> list[int]:
@@ -178,16 +182,16 @@ def near_links(prints: DataFrame, distance: int) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, words: int = 3, distance: int = 3, text: str = "text",
-                    id_column: str = "doc_id") -> DataFrame:
+                    id_column: str = "doc_id", row_column: str | None = None) -> DataFrame:
     """``doc_id``, ``fingerprint`` (16 hex digits), ``component_id``, ``kept`` and ``row`` of every row.
 
     Fingerprints that differ in at most ``distance`` bits are linked; the
     component is named by the smallest id reachable, whose row is ``kept``; ``row``
-    is a row's place in ``docs``.  Null, empty and blank texts share fingerprint
+    is ``row_column``, or a row's place in ``docs``.  Null, empty and blank texts share fingerprint
     zero, which is linked like any other.  Of rows that repeat an id one is kept;
     a null id names a component only if it has no other.
     """
-    rows = staged(fingerprints(docs, words, text, id_column))
+    rows = staged(fingerprints(docs, words, text, id_column, row_column))
     first = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
     prints = staged(rows.groupBy("fingerprint").agg(F.min(first).alias("first")))
     components = connected_components(near_links(prints, distance))
