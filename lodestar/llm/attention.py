@@ -74,9 +74,19 @@ class AttentionModel:
 
     def log_probabilities(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """Natural logarithm of the probability of each target."""
-        found = np.empty(targets.shape, dtype=np.float32)
+        p, found = self.p, np.empty(targets.shape, dtype=np.float32)
+        # What depends on a single id is worked out once for each id.
+        queries, keys = p["ids"] @ p["query"] * np.float32(WIDTH**-0.5), p["ids"] @ p["key"]
+        values = np.pad(p["ids"] @ p["value"] @ p["hidden"][WIDTH:], ((0, 0), (0, 1)), constant_values=1)  # 1: sums the weights
+        own = p["ids"] @ p["hidden"][:WIDTH] + p["hidden_bias"]
+        ages = (p["age"][_AGE] + _FUTURE)[CONTEXT:]
         for at in range(0, len(inputs), 256):
-            hidden, _ = self._hidden(inputs[at:at + 256])
+            now = inputs[at:at + 256]
+            scores = queries[now[:, CONTEXT:]] @ keys[now].transpose(0, 2, 1)
+            scores += ages
+            np.minimum(scores, 60, out=scores)
+            seen = np.exp(scores, out=scores) @ values[now]
+            hidden = np.maximum(own[now[:, CONTEXT:]] + seen[:, :, :-1] / seen[:, :, -1:], 0)
             found[at:at + 256] = self._predict(hidden.reshape(-1, HIDDEN), targets[at:at + 256].ravel())[0].reshape(-1, SCORED)
         return found
 
@@ -84,11 +94,11 @@ class AttentionModel:
         """Log probabilities; to learn, also the gradients of their negative sum."""
         p = self.p
         group, member = targets // CLASSES, targets % CLASSES
-        every = np.arange(len(targets))
+        every, ones = np.arange(len(targets)), np.ones(CLASSES, dtype=np.float32)
         first = hidden @ p["classes"] + p["class_bias"]
-        first -= first.max(axis=1, keepdims=True)
+        np.clip(first, -60, 60, out=first)
         odds = np.exp(first)
-        total = odds.sum(axis=1)
+        total = odds @ ones
         result = first[every, group] - np.log(total)
         grads, back = {}, None
         if learn:
@@ -105,9 +115,9 @@ class AttentionModel:
                 continue
             near = hidden[at]
             second = near @ p["members"][c] + p["member_bias"][c]
-            second -= second.max(axis=1, keepdims=True)
+            np.clip(second, -60, 60, out=second)
             odds = np.exp(second)
-            total = odds.sum(axis=1)
+            total = odds @ ones
             rows = np.arange(len(at))
             result[at] += second[rows, member[at]] - np.log(total)
             if learn:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -98,7 +99,7 @@ class TextModel:
     def laid_out(self, texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Numbers of all words, their subword ids end to end, and how many ids each word has."""
         self._learn_words(set().union(*texts))
-        words = np.fromiter((self.number[w] for ws in texts for w in ws), dtype=np.int64)
+        words = np.fromiter(map(self.number.__getitem__, chain.from_iterable(texts)), dtype=np.int64)
         lengths = self.starts[words + 1] - self.starts[words]
         ends = np.cumsum(lengths)
         return words, self.ids[np.arange(ends[-1]) + np.repeat(self.starts[words] - ends + lengths, lengths)], lengths

@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterable, Iterator
+from itertools import chain, filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -47,7 +48,7 @@ class WordEncoder:
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """Ids of each text and the end id, as little-endian 32-bit numbers; null counts as empty."""
         words = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        new = list(set().union(*words) - self.known.keys())
+        new = list(set(filterfalse(self.known.__contains__, chain.from_iterable(words))))
         if len(self.known) + len(new) > REMEMBERED:
             self.known = {"": b""}
             new = list(set().union(*words) - {""})
