@@ -22,12 +22,12 @@ from pyspark.sql import functions as F
 
 # Grammar of one number token.
 NUMBER = r"(?:[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|NaN|Infinity|-Infinity)"
-NUMBER_PATTERN = f"^{NUMBER}$"
+NUMBER_PATTERN = f"^{NUMBER}\\z"
 # One whole number token: a number bounded by the line's ends or separators.
 # Removing every match leaves only separators exactly when all tokens are
 # numbers; each match is found on its own, so long lines cost no recursion.
 NUMBER_TOKEN_PATTERN = f"(?<![^ \\t]){NUMBER}(?![^ \\t])"
-BLANK_LINE_PATTERN = r"^[ \t]*$"
+BLANK_LINE_PATTERN = r"^[ \t]*\z"
 
 STATUS_OK = "ok"
 STATUS_BLANK = "blank"
@@ -50,7 +50,7 @@ def parse_line(line: Column) -> Column:
     """
     text = strip_line_end(line)
     blank = text.rlike(BLANK_LINE_PATTERN)
-    toks = F.split(F.regexp_replace(text, r"^[ \t]+|[ \t]+$", ""), r"[ \t]+")
+    toks = F.split(F.regexp_replace(text, r"^[ \t]+|[ \t]+\z", ""), r"[ \t]+")
     width = F.when(blank, F.lit(0)).otherwise(F.size(toks))
     good = F.regexp_replace(text, NUMBER_TOKEN_PATTERN, "").rlike(BLANK_LINE_PATTERN)
     status = (
@@ -58,7 +58,7 @@ def parse_line(line: Column) -> Column:
         .when(~good, F.lit(STATUS_BAD_TOKEN))
         .otherwise(F.lit(STATUS_OK))
     )
-    feats = F.when(~blank & good, toks.cast("array<double>"))
+    feats = F.when(~blank & good, toks.try_cast("array<double>"))
     return F.struct(status.alias("status"), width.cast("int").alias("width"), feats.alias("features"))
 
 

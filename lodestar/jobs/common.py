@@ -14,7 +14,6 @@ Only small things live on the driver: models, costs and sizes.
 
 from __future__ import annotations
 
-import os
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ..operators.model import Centroids, normalize_metric
 from ..plans.fit import DEFAULT_ITERATIONS, Run, RunSpec, fit_many
-from ..session import local_path, release, stage
+from ..session import release, stage
 from ..sources.seeds import DEFAULT_K, SeedSets, read_seed_sets
 from ..sources.tables import LINEITEM, POINT_LINES, SEED_FILES, VECTORS, read_table
 
@@ -94,7 +93,7 @@ class Workspace:
     def stage_custom(self, key, df: DataFrame, reliable: bool = False) -> DataFrame:
         """Stage a derived point set (e.g. deduplicated points) under ``key``."""
         if key not in self._points:
-            self._points[key] = stage(_parallel_points(df), reliable=reliable)
+            self._points[key] = stage(df if reliable else _parallel_points(df), reliable=reliable)
         return self._points[key]
 
     def seed_sets(self, k: int = DEFAULT_K) -> SeedSets:
@@ -154,16 +153,10 @@ class Workspace:
         self._runs.clear()
 
 
-def _signature(base_dir: str):
-    """Sizes and modification times of the input files under a local folder (None elsewhere)."""
-    folder = local_path(base_dir)
-    if folder is None or not os.path.isdir(folder):
-        return None
-    out = []
-    for name in sorted(os.listdir(folder)):
-        st = os.stat(os.path.join(folder, name))
-        out.append((name, st.st_size, st.st_mtime_ns))
-    return tuple(out)
+def _signature(spark: SparkSession, base_dir: str):
+    """Changes whenever a file under ``base_dir`` does, on any storage; reads no file's content."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(base_dir)
+    return tuple(files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first())
 
 
 def workspace(spark: SparkSession, base_dir: str) -> Workspace:
@@ -173,7 +166,7 @@ def workspace(spark: SparkSession, base_dir: str) -> Workspace:
     cached runs never outlive the data they came from.
     """
     key = (spark.sparkContext.applicationId, base_dir.rstrip("/"))
-    sig = _signature(base_dir)
+    sig = _signature(spark, base_dir)
     with _lock:
         ws = _workspaces.get(key)
         if ws is not None and ws.signature != sig:

@@ -64,10 +64,10 @@ def ingest_lines(lines: DataFrame, root: str, width: int = WIDTH) -> DataFrame:
     spark = lines.sparkSession
     classified = classify_lines(lines, width, keep=LINE_KEYS)
     points_path, quarantine_path = f"{root.rstrip('/')}/points", f"{root.rstrip('/')}/quarantine"
-    if path_exists(spark, points_path):
-        seen = spark.read.parquet(points_path).select(*LINE_KEYS).unionByName(
-            spark.read.parquet(quarantine_path).select(*LINE_KEYS))
-        classified = classified.join(seen, LINE_KEYS, "left_anti")
+    for path in (points_path, quarantine_path):  # a load that broke off may have left one of them, or an empty folder
+        if path_exists(spark, path):
+            seen = spark.read.schema(lines.select(*LINE_KEYS).schema).parquet(path)
+            classified = classified.join(seen, LINE_KEYS, "left_anti")
     classified = classified.where(F.col("status") != "blank")
     classified.where(F.col("status") == STATUS_OK).select(*LINE_KEYS, "features") \
         .write.mode("append").parquet(points_path)

@@ -32,7 +32,7 @@ from ..operators.aggregate import StepResult, step_groups, step_many
 from ..operators.assign import FEATURES
 from ..operators.model import Centroids, max_model_bytes, normalize_metric
 from ..session import path_exists
-from ..sinks.text import CENT_DIR, COST_DIR, write_iteration
+from ..sinks.text import CENT_DIR, COST_DIR, last_complete, write_iteration
 
 DEFAULT_ITERATIONS = 20
 
@@ -115,8 +115,8 @@ class RunSpec:
 class _Writer:
     """Writes iteration files in the background while the next pass runs."""
 
-    def __init__(self, spark: SparkSession):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, resumed: bool):
+        self.spark, self.resumed = spark, resumed
         self.pool = None
         self.futures = []
 
@@ -124,7 +124,7 @@ class _Writer:
         if self.pool is None:
             self.pool = ThreadPoolExecutor(max_workers=1)
         self.futures.append(self.pool.submit(write_iteration, self.spark, spec.output, iteration, updated, cost,
-                                             spec.cent_dir, spec.cost_dir))
+                                             spec.cent_dir, spec.cost_dir, self.resumed))
 
     def finish(self):
         try:
@@ -161,7 +161,7 @@ def fit_many(points: DataFrame, specs, features: str = FEATURES, width: int | No
     runs = [Run(s.metric, s.seeds, s.first_iteration) for s in specs]
     current = [s.seeds for s in specs]
     done = [s.iterations <= 0 for s in specs]
-    writer = _Writer(spark)
+    writer = _Writer(spark, resume_existing)
     try:
         step_no = 0
         while not all(done):
@@ -234,14 +234,20 @@ def fit_groups(points: DataFrame, group_col: str, seeds: Centroids, metric: str,
     return runs
 
 
-def resume(points: DataFrame, root: str, after: int, metric: str, iterations: int = DEFAULT_ITERATIONS,
+def resume(points: DataFrame, root: str, after: int | None, metric: str, iterations: int = DEFAULT_ITERATIONS,
            k: int = 10, features: str = FEATURES, cent_dir: str = CENT_DIR, cost_dir: str = COST_DIR) -> Run:
     """Continue a run saved under ``root`` from the centroids written by iteration ``after``.
 
     New iterations are numbered after + 1 .. iterations - 1 and written into
-    the same root; iterations already saved are not redone.
+    the same root; iterations already saved are not redone.  With ``after``
+    None the run goes on from its last complete iteration, and files of an
+    unfinished one are written anew.
     """
     from ..sources.seeds import read_seed_file
+    if after is None:
+        after = last_complete(points.sparkSession, root, cent_dir, cost_dir)
+        if after < 0:
+            raise ValueError(f"no complete iteration under {root}")
     start = read_seed_file(points.sparkSession, f"{root.rstrip('/')}/{after}/{cent_dir}", k)
     spec = RunSpec(start, metric, iterations - after - 1, root, after + 1, cent_dir=cent_dir, cost_dir=cost_dir)
     return fit_many(points, [spec], features, resume_existing=True)[0]

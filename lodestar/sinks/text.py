@@ -8,9 +8,9 @@ Layout of a run written under ``root``::
 
 Numbers use Java's double rendering (see :mod:`lodestar.functions.javafmt`)
 so saved centroid files are valid seed files and read back bit for bit.
-Each file is written by Spark's text writer in ``errorifexists`` mode, so an
-existing output is never overwritten.  The content is k lines, built on the
-driver from the small model.
+Files are written through the session's file system; an existing output is
+refused, but for the unfinished iterations of a run that is being continued.
+The content is k lines, built on the driver from the small model.
 """
 
 from __future__ import annotations
@@ -19,13 +19,14 @@ from pyspark.sql import SparkSession
 
 from ..functions.javafmt import centroid_line, cost_line
 from ..operators.model import Centroids
+from ..session import file_system, path_exists
 
 CENT_DIR = "cent"
 COST_DIR = "cost"
 
 
-def write_lines(spark: SparkSession, lines, path: str) -> None:
-    """Write a few lines as the folder ``path`` holding one part file, refusing an existing path.
+def write_lines(spark: SparkSession, lines, path: str, replace: bool = False) -> None:
+    """Write a few lines as the folder ``path`` holding one part file, refusing an existing path unless ``replace``.
 
     The content is a small driver-side model, so it is written straight
     through the Hadoop file system of the session (any storage Spark can
@@ -33,35 +34,26 @@ def write_lines(spark: SparkSession, lines, path: str) -> None:
     folder layout is the one Spark's text writer produces.
     """
     text = "".join(line + "\n" for line in lines)
-    try:
-        jvm = spark.sparkContext._jvm
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
-    except Exception:
-        jvm = None
-    if jvm is None:
-        df = spark.createDataFrame([(line,) for line in lines], "value string")
-        df.coalesce(1).write.mode("errorifexists").text(path)
-        return
-    folder = jvm.org.apache.hadoop.fs.Path(path)
-    fs = folder.getFileSystem(conf)
-    if fs.exists(folder):
+    fs, folder = file_system(spark, path)
+    if not replace and fs.exists(folder):
         raise FileExistsError(f"path {path} already exists")
-    out = fs.create(jvm.org.apache.hadoop.fs.Path(folder, "part-00000.txt"), False)
+    inside = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    out = fs.create(inside(folder, "part-00000.txt"), replace)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    fs.create(jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS"), False).close()
+    fs.create(inside(folder, "_SUCCESS"), replace).close()
 
 
-def write_centroids(spark: SparkSession, model: Centroids, path: str) -> None:
+def write_centroids(spark: SparkSession, model: Centroids, path: str, replace: bool = False) -> None:
     """Write one centroid file (a folder with one part file) in cluster_id order."""
-    write_lines(spark, [centroid_line(vec) for _, vec in model.rows()], path)
+    write_lines(spark, [centroid_line(vec) for _, vec in model.rows()], path, replace)
 
 
-def write_cost(spark: SparkSession, cost: float, path: str) -> None:
+def write_cost(spark: SparkSession, cost: float, path: str, replace: bool = False) -> None:
     """Write one cost file: the cost and a tab."""
-    write_lines(spark, [cost_line(cost)], path)
+    write_lines(spark, [cost_line(cost)], path, replace)
 
 
 def iteration_paths(root: str, iteration: int, cent_dir: str = CENT_DIR, cost_dir: str = COST_DIR):
@@ -69,12 +61,30 @@ def iteration_paths(root: str, iteration: int, cent_dir: str = CENT_DIR, cost_di
     return f"{base}/{cent_dir}", f"{base}/{cost_dir}"
 
 
+def is_complete(spark: SparkSession, root: str, iteration: int, cent_dir: str = CENT_DIR, cost_dir: str = COST_DIR) -> bool:
+    """Whether both files of ``iteration`` were written to their end."""
+    return all(path_exists(spark, f"{p}/_SUCCESS") for p in iteration_paths(root, iteration, cent_dir, cost_dir))
+
+
+def last_complete(spark: SparkSession, root: str, cent_dir: str = CENT_DIR, cost_dir: str = COST_DIR) -> int:
+    """The last iteration under ``root`` up to which all are complete; -1 if there is none."""
+    iteration = 0
+    while is_complete(spark, root, iteration, cent_dir, cost_dir):
+        iteration += 1
+    return iteration - 1
+
+
 def write_iteration(spark: SparkSession, root: str, iteration: int, updated: Centroids, cost: float,
-                    cent_dir: str = CENT_DIR, cost_dir: str = COST_DIR) -> None:
-    """Write the centroids after iteration ``iteration`` and the cost it started from."""
+                    cent_dir: str = CENT_DIR, cost_dir: str = COST_DIR, resumed: bool = False) -> None:
+    """Write the centroids after iteration ``iteration`` and the cost it started from.
+
+    In a ``resumed`` run a complete iteration stays as it is and an unfinished one is written anew.
+    """
+    if resumed and is_complete(spark, root, iteration, cent_dir, cost_dir):
+        return
     cent_path, cost_path = iteration_paths(root, iteration, cent_dir, cost_dir)
-    write_centroids(spark, updated, cent_path)
-    write_cost(spark, cost, cost_path)
+    write_centroids(spark, updated, cent_path, resumed)
+    write_cost(spark, cost, cost_path, resumed)
 
 
 def write_run(spark: SparkSession, run, root: str, cent_dir: str = CENT_DIR, cost_dir: str = COST_DIR,
@@ -82,7 +92,6 @@ def write_run(spark: SparkSession, run, root: str, cent_dir: str = CENT_DIR, cos
     """Write a finished run's history under ``root`` (refused when it exists), files in parallel."""
     from concurrent.futures import ThreadPoolExecutor
 
-    from ..session import path_exists
     if path_exists(spark, root):
         raise FileExistsError(f"output root {root} already exists")
     with ThreadPoolExecutor(max_workers=threads) as pool:

@@ -17,7 +17,7 @@ from pyspark.sql.types import TimestampNTZType
 
 from ..operators import aggregate, assign
 from ..operators.model import Centroids
-from ..session import path_exists, work_dir
+from ..session import file_system, path_exists, work_dir
 from ..sources.tables import POINT_LINES, VECTORS, table_path
 from ..sources.text import STATUS_OK, classify_lines
 
@@ -28,11 +28,11 @@ def read_stream(spark: SparkSession, base_dir: str, name: str, max_files: int |
     """The table ``name`` under ``base_dir`` as a file stream (schema taken from the files)."""
     path = table_path(base_dir, name)
     folder, _, file_name = path.rpartition("/")
+    fs, found = file_system(spark, path)
     reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if spark.read.format("binaryFile").load(path).select("path").limit(2).count() == 1 and \
-            not path_exists(spark, path + "/_SUCCESS"):
+    if fs.getFileStatus(found).isFile():
         # A table held in one file: watch its folder, admitting only that file.
         return reader.option("pathGlobFilter", file_name).parquet(folder)
     return reader.parquet(path)
@@ -97,12 +97,12 @@ def hourly_counts(stream: DataFrame, model: Centroids, metric: str, sink: str, c
     if zone_free:
         # Watermarks need an instant: read the stored wall clock as UTC, so hours
         # align to the stored hours whatever the session's time zone.
-        labelled = labelled.withColumn("event_time", F.to_utc_timestamp(F.col("event_time").cast("timestamp"), tz))
+        labelled = labelled.withColumn("event_time", F.from_utc_timestamp(F.col("event_time").cast("timestamp"), tz))
     if watermark:
         labelled = labelled.withWatermark("event_time", watermark)
     start = F.col("w.start")
     if zone_free:
-        start = F.from_utc_timestamp(start, tz).cast("timestamp_ntz")
+        start = F.to_utc_timestamp(start, tz).cast("timestamp_ntz")
     counts = (labelled.groupBy(F.window("event_time", "1 hour").alias("w"), "cluster_id")
               .agg(F.count(F.lit(1)).alias("points"))
               .select(start.alias("window_start"), "cluster_id", "points"))
@@ -126,17 +126,15 @@ def latest_counts(spark: SparkSession, sink: str) -> DataFrame:
             .agg(F.max_by("points", "batch_id").alias("points")))
 
 
-def stream_cluster_counts_hourly(spark: SparkSession, base_dir: str, output_root: str | None = None,
-                                 late_bound: str = "21 days") -> DataFrame:
+def stream_cluster_counts_hourly(spark: SparkSession, base_dir: str, output_root: str | None = None) -> DataFrame:
     """Running count per event-time hour and nearest seed cluster, counting late rows too.
 
-    Rows land up to 20 days late, so the state keeps windows for
-    ``late_bound`` behind the latest event time before dropping them; every
-    row within that bound updates its window.
+    There is no watermark: every row updates its window however late it
+    lands, and the state holds one count per hour and cluster.
     """
     root = _root(spark, output_root)
     hourly_counts(read_stream(spark, base_dir, VECTORS), _close_seeds(spark, base_dir), "euclidean",
-                  f"{root}/counts", f"{root}/_checkpoint", late_bound, "update")
+                  f"{root}/counts", f"{root}/_checkpoint", None, "update")
     return latest_counts(spark, f"{root}/counts")
 
 
