@@ -115,14 +115,14 @@ def test_very_long_lines_parse(spark):
     assert got[1][0] == "bad_token" and got[1][1] == 20001
 
 
-def test_command_line_run(spark, scratch):
-    from lodestar.cli import main
+def test_run_from_files_to_files(spark, scratch):
+    from lodestar.sources.seeds import read_seed_file
+    from lodestar.sources.text import read_points
     with open(f"{scratch}/points.txt", "w") as fh:
         fh.write("0 0\n0 2\n\n10 0\n10\t2\n")
     with open(f"{scratch}/seeds.txt", "w") as fh:
         fh.write("0 0\n10 0")
-    assert main([f"{scratch}/points.txt", f"{scratch}/seeds.txt", f"{scratch}/out", "--iterations", "2",
-                 "--cent-dir", "centroids", "--cost-dir", "costs"]) == 0
-    back = read_run_text(spark, f"{scratch}/out")
-    lines = {(r.iteration, r.kind, r.line_no): r.line for r in back.collect()}
+    fit(read_points(spark, f"{scratch}/points.txt"), read_seed_file(spark, f"{scratch}/seeds.txt"), "euclidean",
+        iterations=2, output=f"{scratch}/out", cent_dir="centroids", cost_dir="costs")
+    lines = {(r.iteration, r.kind, r.line_no): r.line for r in read_run_text(spark, f"{scratch}/out").collect()}
     assert lines[(1, "costs", 1)] == "4.0\t" and lines[(1, "centroids", 2)] == "\t10.0 1.0"
