@@ -12,7 +12,9 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from itertools import chain, filterfalse
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -26,10 +28,23 @@ WINDOW = 4096
 SHARD_TOKENS = 2_000_000  # tokens that one index holds
 SHARD_DOCUMENTS = 2_000
 QUERY_TERMS = 32  # telling tokens of a seed that are looked up
-REMEMBERED = 400_000  # words whose ids a task keeps
+REMEMBERED = 600_000  # words whose ids a worker keeps
+MARKS = frozenset(",.;:!?")  # always pre-tokens of their own when they follow letters and end a word
 K1, B = 1.2, 0.75
 
 
+def id_type(tokenizer: str, end_id: int) -> str:
+    """NumPy type of the narrowest numbers that hold all ids: what waits on disk or is shuffled stays small."""
+    from tokenizers import Tokenizer
+
+    return "<u2" if max(end_id, *Tokenizer.from_str(tokenizer).get_vocab().values()) < 1 << 16 else "<u4"
+
+
+def _letters(word: str) -> bool:
+    """Whether ``word`` is of letters alone and stays so when the tokenizer normalises it."""
+    return word.lower().isalpha() and is_normalized("NFC", word)
+
+
 class WordEncoder:
     """Token ids of texts, remembering those of the words it has met.
 
@@ -37,55 +52,79 @@ class WordEncoder:
     pre-tokens always end.
     """
 
-    def __init__(self, tokenizer: str, end_id: int):
+    def __init__(self, tokenizer: str, end_id: int, ids: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the cores are Spark's
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.end = np.array([end_id], dtype="<u4").tobytes()
+        self.tokenizer, self.type = Tokenizer.from_str(tokenizer), ids
+        self.end = np.array([end_id], dtype=ids).tobytes()
         self.known: dict[str, bytes] = {"": b""}
+        vocabulary = self.tokenizer.get_vocab()
+        self.last = np.zeros(max(vocabulary.values()) + 1, dtype=bool)  # ids that end a word
+        self.last[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
-        """Ids of each text and the end id, as little-endian 32-bit numbers; null counts as empty."""
+        """Ids of each text and the end id, as little-endian numbers; null counts as empty."""
         words = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        new = list(set(filterfalse(self.known.__contains__, chain.from_iterable(words))))
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known = {"": b""}
-            new = list(set().union(*words) - {""})
+        new = set(filterfalse(self.known.__contains__, chain.from_iterable(words)))
+        if len(self.known) + len(new) > REMEMBERED:  # the words of these texts stay
+            self.known = {w: self.known[w] for w in set().union(*words, [""]) - new}
+        parted = {w: (w[:-1], w[-1]) for w in new if w[-1] in MARKS and _letters(w[:-1])}
+        self._learn({part for parts in parted.values() for part in parts} | (new - parted.keys()))
+        self.known.update((w, self.known[stem] + self.known[mark]) for w, (stem, mark) in parted.items())
+        return [b"".join(map(self.known.__getitem__, w)) + self.end for w in words]
+
+    def _learn(self, words: set[str]) -> None:
+        new = list(words - self.known.keys())
+        letters = list(filter(_letters, new))  # one pre-token each, so that they can be encoded end to end
+        for at in range(0, len(letters), 10_000):
+            part = letters[at:at + 10_000]
+            ids = np.array(self._ids([" ".join(part)])[0].ids, dtype=self.type)
+            raw, ends = ids.tobytes(), ((np.flatnonzero(self.last[ids]) + 1) * ids.itemsize).tolist()
+            if len(ends) == len(part):  # else the tokenizer doesn't mark the ends of words
+                self.known.update(zip(part, map(raw.__getitem__, map(slice, [0, *ends], ends))))
+        new = [w for w in new if w not in self.known]
         for at in range(0, len(new), 10_000):
             part = new[at:at + 10_000]
-            for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.known[word] = np.array(found.ids, dtype="<u4").tobytes()
-        return [b"".join(map(self.known.__getitem__, w)) + self.end for w in words]
+            self.known.update((w, np.array(i.ids, dtype=self.type).tobytes()) for w, i in zip(part, self._ids(part)))
+
+    def _ids(self, texts: list[str]) -> list:
+        return self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+
+
+@lru_cache(maxsize=1)
+def worker_encoder(tokenizer: str, end_id: int, ids: str) -> WordEncoder:
+    """The encoder of this worker: tasks that follow each other share what it has learned."""
+    return WordEncoder(tokenizer, end_id, ids)
 
 
-def encode_documents(docs: DataFrame, tokenizer: str, end_id: int, text: str, id_column: str) -> DataFrame:
-    """``doc_id`` and ``ids`` (binary) of every row."""
+def encode_documents(docs: DataFrame, tokenizer: str, end_id: int, ids: str, text: str, id_column: str) -> DataFrame:
+    """``doc_id`` and ``ids`` (binary, numbers of NumPy type ``ids``) of every row."""
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(shared.value, end_id)
+        encoder = worker_encoder(shared.value, end_id, ids)
         for batch in slices(batches, 1):
-            ids = encoder.encode(batch.column(1).to_pylist())
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
+            found = encoder.encode(batch.column(1).to_pylist())
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], ["doc_id", "ids"])
 
     kind = docs.schema[id_column].dataType.simpleString()
     return map_arrow(docs.select(F.col(id_column).alias("doc_id"), F.col(text).alias("text")), run,
                      f"doc_id {kind}, ids binary")
 
 
-def _statistics(encoded: DataFrame) -> tuple[np.ndarray, int, float]:
+def _statistics(encoded: DataFrame, id_type: str) -> tuple[np.ndarray, int, float]:
     """Inverse document frequency of each token id, number of documents and their mean length, over the corpus."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, documents, tokens = np.zeros(1, dtype=np.int64), 0, 0
         for batch in batches:
             for ids in batch.column(0):
-                found = np.unique(np.frombuffer(ids.as_py(), dtype="<u4"))
+                found = np.unique(np.frombuffer(ids.as_py(), dtype=id_type))
                 if found[-1] >= len(seen):
                     seen = np.pad(seen, (0, int(found[-1]) + 1 - len(seen)))
                 seen[found] += 1
-                documents, tokens = documents + 1, tokens + len(ids.as_py()) // 4
+                documents, tokens = documents + 1, tokens + len(ids.as_py()) // np.dtype(id_type).itemsize
         used = np.flatnonzero(seen)
         yield pa.RecordBatch.from_arrays(
             [pa.array(np.r_[-2, -1, used]), pa.array(np.r_[documents, tokens, seen[used]])], ["token", "n"])
@@ -192,8 +231,9 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 2, window: int
     sequences are full but for the last of each task, whose lengths are powers of two.
     Null and empty texts are one end id; repeated rows are packed each.
     """
-    encoded = staged(encode_documents(docs, tokenizer, end_id, text, id_column))
-    idf, documents, mean_length = _statistics(encoded)
+    kept = id_type(tokenizer, end_id)
+    encoded = staged(encode_documents(docs, tokenizer, end_id, kept, text, id_column))
+    idf, documents, mean_length = _statistics(encoded, kept)
     shared = encoded.sparkSession.sparkContext.broadcast(idf)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -201,7 +241,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 2, window: int
         for batch in batches:
             best = []
             for ids in batch.column(1):
-                found, times = np.unique(np.frombuffer(ids.as_py(), dtype="<u4"), return_counts=True)
+                found, times = np.unique(np.frombuffer(ids.as_py(), dtype=kept), return_counts=True)
                 best.append(int(found[np.argmax(idf[found] * times / (times + K1))]))
             # A token in many documents leads to as many shards as these may fill.
             share = np.maximum(1, documents / np.exp(idf[best]) / SHARD_DOCUMENTS).astype(np.int64)
@@ -213,7 +253,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 2, window: int
         doc_ids, ids, tokens = [], [], 0
 
         def rows(pieces: Iterable[list]) -> Iterator[pa.RecordBatch]:
-            columns = list(zip(*([d, s, n, zlib.crc32(i.tobytes()), t, q, o] for d, s, n, i, t, q, o in pieces)))
+            columns = list(zip(*([d, s, n, zlib.crc32(i.astype("<u4").tobytes()), t, q, o] for d, s, n, i, t, q, o in pieces)))
             if columns:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(columns[0], kind), *(pa.array(c, pa.int64()) for c in columns[1:])], names)
@@ -223,7 +263,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 2, window: int
             kind = batch.schema.field(0).type
             for doc_id, found in zip(batch.column(0).to_pylist(), batch.column(1)):
                 doc_ids.append(doc_id)
-                ids.append(np.frombuffer(found.as_py(), dtype="<u4"))
+                ids.append(np.frombuffer(found.as_py(), dtype=kept))
                 tokens += len(ids[-1])
                 if tokens >= SHARD_TOKENS or len(ids) >= SHARD_DOCUMENTS:
                     yield from rows(packer.pack(doc_ids, ids))

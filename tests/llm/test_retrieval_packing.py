@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
-from lodestar.llm.retrieval_packing import Shard, pack_documents
+from lodestar.llm.retrieval_packing import Shard, WordEncoder, pack_documents
 
 from .conftest import ODD_TEXTS
 
@@ -44,6 +44,16 @@ def test_pieces_hold_every_id_once_and_fill_the_windows(odd_docs, tokenizer):
     assert pack_documents(odd_docs.limit(0), tokenizer).count() == 0
 
 
+def test_remembered_words_give_the_ids_of_whole_texts(tokenizer, monkeypatch):
+    monkeypatch.setattr("lodestar.llm.retrieval_packing.REMEMBERED", 12)
+    texts = ["Plain words, plain words. it's don't. 's. 12, a1.", "\u0130, \u0391\u03a3. e\u0301. \u0301. \ufb2a, x.\u0301", None,
+             "a<|startoftext|>, <|endoftext|>. x.. .", "words,\nmore\twords! \u4e00. \u00aa, \u2177.", *ODD_TEXTS]
+    encoder = WordEncoder(tokenizer, 2, "<u2")
+    for batch in (texts[:2], texts[2:], texts):
+        for text, found in zip(batch, encoder.encode(batch)):
+            assert np.frombuffer(found, dtype="<u2").tolist() == ids_of(tokenizer, text).tolist()
+
+
 def test_neighbours_come_by_bm25():
     rng = np.random.default_rng(1)
     topics = [rng.integers(t * 50, t * 50 + 50, 80).astype("<u4") for t in (0, 1, 2) for _ in range(5)]
