@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -119,33 +121,38 @@ def simplified_silhouette(spark: SparkSession, base_dir: str, set_name: str = DE
     return (scored.rollup("cluster_id").agg(F.count(F.lit(1)).alias("members"), F.avg("s").alias("silhouette")))
 
 
-def top_distinct(df: DataFrame, keys, order, n: int) -> list:
-    """The first ``n`` rows of ``df`` in ``order`` with exact repeats of ``keys`` collapsed.
+def top_distinct(df: DataFrame, keys: list[str], order: list[tuple[str, str]], n: int) -> DataFrame:
+    """The first ``n`` rows of ``df`` by ``order``, with repeats of ``keys`` collapsed to the first of them.
 
-    Runs Spark's distributed top-k (a per-task bounded heap) and widens it by
-    the number of repeats seen until ``n`` distinct keys are found, so no
-    shuffle of the whole input is needed.
+    ``order`` holds (column, "ascending" or "descending").  Each task keeps its
+    first ``n`` distinct rows; only those are dealt by key and thinned once
+    more, so repeats of one row cost no further pass.
     """
-    m = n
-    while True:
-        rows = df.orderBy(*order).limit(m).collect()
-        seen, out = set(), []
-        for r in rows:
-            key = tuple(r[k] for k in keys)
-            if key not in seen:
-                seen.add(key)
-                out.append(r)
-        if len(out) >= n or len(rows) < m:
-            return out[:n]
-        m += n - len(out)
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best = None
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            names = rows.column_names
+            others = [c for c in names if c not in keys]
+            rows = (pa.concat_tables([best, rows]) if best else rows).sort_by(order)
+            firsts = rows.group_by(keys, use_threads=False).aggregate([(c, "first") for c in others])
+            firsts = firsts.rename_columns([c.removesuffix("_first") if c not in keys else c for c in firsts.column_names])
+            best = firsts.select(names).sort_by(order).slice(0, n).combine_chunks()
+        if best:
+            yield from best.to_batches()
+
+    by_task = df.mapInArrow(thinned, df.schema)
+    by_key = by_task.repartition(*keys).mapInArrow(thinned, df.schema)
+    return by_key.orderBy(*[F.desc(c) if way == "descending" else F.asc(c) for c, way in order]).limit(n)
 
 
 def outlier_points(spark: SparkSession, base_dir: str, set_name: str = DEFAULT_SET, top: int = 1000) -> DataFrame:
     """The ``top`` distinct rows farthest from their final Euclidean centroid."""
     model = _final(spark, base_dir, "euclidean", set_name)
     labelled = assign.assign(_vectors(spark, base_dir), model, "euclidean", keep=["point_id", "ingested_at"])
-    rows = top_distinct(labelled, ["point_id", "ingested_at"],
-                        [F.col("distance").desc(), F.col("point_id").asc(), F.col("ingested_at").asc()], top)
+    order = [("distance", "descending"), ("point_id", "ascending"), ("ingested_at", "ascending")]
+    rows = top_distinct(labelled, ["point_id", "ingested_at"], order, top).collect()  # ``top`` rows at most
     out = [(i + 1, r["point_id"], r["ingested_at"], r["cluster_id"], r["distance"]) for i, r in enumerate(rows)]
     schema = labelled.schema
     return spark.createDataFrame(out, f"rank_no int, point_id bigint, ingested_at "

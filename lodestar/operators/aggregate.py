@@ -24,17 +24,6 @@ from .assign import FEATURES, as_double_vectors
 from ..session import ship_package
 from .model import Centroids, as_model, check_model_size, normalize_metric
 
-# Above this width the element sums are combined in long form, which keeps
-# the aggregate within the code generator's field limit.
-WIDE_SUM_LIMIT = 90
-
-# Partial rows are bounded by tasks * models * (k + 1), whatever the number
-# of points.  When that bound is at most this many bytes they are collected
-# and added on the driver (one stage, no shuffle); above it Spark adds them
-# with a hash aggregate.
-DEFAULT_DRIVER_COMBINE_BYTES = 32 * 1024 * 1024
-DRIVER_COMBINE_CONF = "lodestar.step.driverCombineBytes"
-
 
 def _partials(points: DataFrame, models, metric, features: str, group_col: str | None,
               group_keys) -> DataFrame:
@@ -90,68 +79,15 @@ def _partials(points: DataFrame, models, metric, features: str, group_col: str |
 
 
 def _combine(partials: DataFrame, d: int) -> DataFrame:
-    """(model, cluster_id, n, cost, sums) totals from the partial rows."""
-    if d <= WIDE_SUM_LIMIT:
-        return partials.groupBy("model", "cluster_id").agg(
-            F.sum("n").alias("n"), F.sum("cost").alias("cost"),
-            F.array(*[F.sum(F.col("sums")[i]) for i in range(d)]).alias("sums"))
-    counts = partials.groupBy("model", "cluster_id").agg(F.sum("n").alias("n"), F.sum("cost").alias("cost"))
-    long = (partials.where(F.col("sums").isNotNull())
-            .select("model", "cluster_id", F.posexplode("sums").alias("dim", "v"))
-            .groupBy("model", "cluster_id", "dim").agg(F.sum("v").alias("v"))
-            .groupBy("model", "cluster_id")
-            .agg(F.array_sort(F.collect_list(F.struct("dim", "v"))).alias("parts"))
-            .select("model", "cluster_id", F.transform("parts", lambda p: p["v"]).alias("sums")))
-    return counts.join(long, ["model", "cluster_id"], "left")
-
-
-def _partial_bound(points: DataFrame, models) -> int:
-    """Upper bound on the bytes of the partial rows of one pass."""
-    tasks = points.rdd.getNumPartitions()
-    per_task = sum((m.k + 1) * (m.d * 8 + 40) for m in models)
-    return tasks * per_task
-
-
-def _driver_limit(spark) -> int:
-    value = spark.conf.get(DRIVER_COMBINE_CONF, None)
-    return int(value) if value else DEFAULT_DRIVER_COMBINE_BYTES
-
-
-def _combine_on_driver(partials: DataFrame, d: int) -> list:
-    """Add the (few, size-checked) partial rows on the driver; same rows as :func:`_combine`."""
-    table = partials.toArrow()
-    if table.num_rows == 0:
-        return []
-    model = table.column("model").to_numpy(zero_copy_only=False).astype(np.int64)
-    cid_col = table.column("cluster_id")
-    cid = cid_col.fill_null(-1).to_numpy(zero_copy_only=False).astype(np.int64)
-    n = table.column("n").to_numpy(zero_copy_only=False).astype(np.float64)
-    cost = table.column("cost").fill_null(0.0).to_numpy(zero_copy_only=False)
-    sums_col = table.column("sums").combine_chunks()
-    has_sums = sums_col.is_valid().to_numpy(zero_copy_only=False)
-    flat = sums_col.flatten().to_numpy(zero_copy_only=False)
-    keys, inv = np.unique(np.stack([model, cid], axis=1), axis=0, return_inverse=True)
-    inv = inv.reshape(-1)
-    n_tot = np.bincount(inv, weights=n, minlength=len(keys))
-    cost_tot = np.bincount(inv, weights=cost, minlength=len(keys))
-    sum_tot = np.zeros((len(keys), d))
-    if has_sums.any():
-        np.add.at(sum_tot, inv[has_sums], flat.reshape(-1, d))
-    out = []
-    for g, (m, c) in enumerate(keys):
-        assigned = c >= 0
-        out.append({"model": int(m), "cluster_id": int(c) if assigned else None, "n": int(n_tot[g]),
-                    "cost": float(cost_tot[g]) if assigned else None,
-                    "sums": sum_tot[g].tolist() if assigned else None})
-    return out
+    """(model, cluster_id, n, cost, sums) totals from the partial rows of each task."""
+    return partials.groupBy("model", "cluster_id").agg(
+        F.sum("n").alias("n"), F.sum("cost").alias("cost"),
+        F.array(*[F.sum(F.col("sums")[i]) for i in range(d)]).alias("sums"))
 
 
 def _collect_totals(points: DataFrame, models, metric, features, group_col=None, group_keys=None) -> list:
-    partials = _partials(points, models, metric, features, group_col, group_keys)
-    d = models[0].d
-    if _partial_bound(points, models) <= _driver_limit(points.sparkSession):
-        return _combine_on_driver(partials, d)
-    return _combine(partials, d).collect()
+    """The totals of one pass: k + 1 rows a model at most."""
+    return _combine(_partials(points, models, metric, features, group_col, group_keys), models[0].d).collect()
 
 
 @dataclass

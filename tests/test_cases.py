@@ -2,6 +2,7 @@
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -168,36 +169,19 @@ def test_step_shuffles_only_partial_rows(spark, tmp_path):
     assert F is not None
 
 
-def test_spark_combine_path_equals_driver_combine(spark):
-    vecs = [[float((i * 7) % 13), float((i * 3) % 5)] for i in range(300)]
-    seeds = Centroids.from_vectors([[0.0, 0.0], [6.0, 2.0], [12.0, 4.0]])
-    pts = points(spark, vecs).repartition(5)
-    on_driver = step(pts, seeds, "manhattan")
-    spark.conf.set("lodestar.step.driverCombineBytes", "0")
-    try:
-        in_spark = step(pts, seeds, "manhattan")
-    finally:
-        spark.conf.unset("lodestar.step.driverCombineBytes")
-    assert in_spark.sizes == on_driver.sizes
-    assert in_spark.cost == pytest.approx(on_driver.cost, rel=1e-12)
-    for (a, va), (b, vb) in zip(in_spark.updated.rows(), on_driver.updated.rows()):
-        assert a == b and va == pytest.approx(vb, rel=1e-12)
-
-
-def test_wide_vectors_use_long_form_sums(spark):
-    d = 120
-    vecs = [[float((i + j) % 9) for j in range(d)] for i in range(60)]
-    seeds = Centroids.from_vectors([vecs[0], vecs[5]])
-    pts = points(spark, vecs)
-    want = step(pts, seeds, "euclidean")
-    spark.conf.set("lodestar.step.driverCombineBytes", "0")
-    try:
-        got = step(pts, seeds, "euclidean")
-    finally:
-        spark.conf.unset("lodestar.step.driverCombineBytes")
-    assert got.sizes == want.sizes
-    for (a, va), (b, vb) in zip(got.updated.rows(), want.updated.rows()):
-        assert a == b and va == pytest.approx(vb, rel=1e-12)
+@pytest.mark.parametrize("d", [2, 120])
+def test_totals_of_many_tasks_are_added(spark, d):
+    vecs = [[float((i * 7 + j) % 13) for j in range(d)] for i in range(300)]
+    seeds = Centroids.from_vectors([vecs[0], vecs[5], vecs[7]])
+    got = step(points(spark, vecs).repartition(5), seeds, "manhattan")
+    x = np.array(vecs)
+    distances = np.abs(x[:, None] - seeds.centers).sum(axis=2)
+    nearest = 2 - np.argmin(distances[:, ::-1], axis=1)  # ties go to the last
+    assert got.cost == pytest.approx(distances.min(axis=1).sum())
+    ids = [cid for cid, _ in seeds.rows()]
+    assert got.sizes == {ids[c]: int((nearest == c).sum()) for c in set(nearest.tolist())}
+    for cid, mean in got.updated.rows():
+        assert mean == pytest.approx(x[nearest == ids.index(cid)].mean(axis=0))
 
 
 def test_model_size_is_checked(spark):

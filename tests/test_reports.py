@@ -190,3 +190,12 @@ def test_cost_change_report_follows_the_cost_curve(spark, sf001):
             assert r.change == change and r.relative == change / curve[i - 1]
             assert r.rose == (change > 1e-9 * abs(curve[i - 1]))
             assert r.lowest == (abs(curve[i] - low) <= 1e-12 * abs(low))
+
+
+def test_top_distinct_takes_one_row_of_many_repeats(spark):
+    far, others = [(1, 9.0)] * 3000, [(i, float(i % 8)) for i in range(2, 400)]
+    df = spark.createDataFrame(far + others, "id long, distance double").repartition(7)
+    order = [("distance", "descending"), ("id", "ascending")]
+    found = [(r.id, r.distance) for r in reports.top_distinct(df, ["id"], order, 60).collect()]
+    assert found == sorted({*far, *others}, key=lambda r: (-r[1], r[0]))[:60]
+    assert reports.top_distinct(df.limit(0), ["id"], order, 60).count() == 0
