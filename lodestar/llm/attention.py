@@ -14,6 +14,7 @@ WINDOW, CONTEXT = 64, 16
 SCORED = WINDOW - CONTEXT
 WIDTH, HIDDEN = 32, 64
 CLASSES = 32  # of as many ids each
+BATCH = 64  # windows that a step learns from
 START = 0  # id that fills the context before a text
 _AGE = np.clip(np.arange(WINDOW)[:, None] - np.arange(WINDOW), 0, None)
 _FUTURE = np.triu(np.full((WINDOW, WINDOW), -1e9, dtype=np.float32), 1)
@@ -56,6 +57,15 @@ class AttentionModel:
             "member_bias": np.zeros((CLASSES, CLASSES), dtype=np.float32),
         }
 
+    def flat(self) -> np.ndarray:
+        """All weights end to end."""
+        return np.concatenate([w.ravel() for w in self.p.values()])
+
+    def load(self, weights: np.ndarray) -> None:
+        """Take over weights that ``flat`` gave."""
+        ends = np.cumsum([w.size for w in self.p.values()])
+        self.p = {k: part.reshape(w.shape).copy() for (k, w), part in zip(self.p.items(), np.split(weights, ends[:-1]))}
+
     def _hidden(self, inputs: np.ndarray) -> tuple:
         """The hidden layer at the scored places, and what the way back needs."""
         p = self.p
@@ -155,15 +165,28 @@ class AttentionModel:
         grads["ids"][present] = np.add.reduceat(flat(to_x)[order], starts, axis=0)
         return grads
 
-    def train(self, inputs: np.ndarray, targets: np.ndarray, steps: int = 1500, batch: int = 64, rate: float = 4e-3) -> None:
-        """Adam on random windows, with a falling rate."""
-        rng = np.random.default_rng(11)
-        mean, square = ({k: np.zeros_like(v) for k, v in self.p.items()} for _ in range(2))
+    def train(self, inputs: np.ndarray, targets: np.ndarray, steps: int = 1500, rate: float = 4e-3) -> None:
+        """Learn from random windows, with a falling rate."""
+        rng, trainer = np.random.default_rng(11), Trainer(self)
         for step in range(1, steps + 1 if len(inputs) else 1):
-            at = rng.integers(0, len(inputs), batch)
-            now = rate * min(1, step / 50) * (1 - 0.95 * step / steps)
-            for name, gradient in self._gradients(inputs[at], targets[at]).items():
-                gradient = gradient / (batch * SCORED)
-                mean[name] += 0.1 * (gradient - mean[name])
-                square[name] += 0.01 * (gradient**2 - square[name])
-                self.p[name] -= (now * (mean[name] / (1 - 0.9**step)) / (np.sqrt(square[name] / (1 - 0.99**step)) + 1e-8)).astype(np.float32)
+            at = rng.integers(0, len(inputs), BATCH)
+            trainer.learn(inputs[at], targets[at], rate * (1 - 0.95 * step / steps))
+
+
+class Trainer:
+    """Adam on the weights of a model."""
+
+    def __init__(self, model: AttentionModel):
+        self.model, self.step = model, 0
+        self.mean, self.square = ({k: np.zeros_like(v) for k, v in model.p.items()} for _ in range(2))
+
+    def learn(self, inputs: np.ndarray, targets: np.ndarray, rate: float) -> None:
+        """One step on these windows; the first ones are small."""
+        self.step += 1
+        now = rate * min(1, self.step / 50)
+        for name, gradient in self.model._gradients(inputs, targets).items():
+            gradient = gradient / targets.size
+            mean, square = self.mean[name], self.square[name]
+            mean += 0.1 * (gradient - mean)
+            square += 0.01 * (gradient**2 - square)
+            self.model.p[name] -= (now * (mean / (1 - 0.9**self.step)) / (np.sqrt(square / (1 - 0.99**self.step)) + 1e-8)).astype(np.float32)

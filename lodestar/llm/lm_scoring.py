@@ -1,8 +1,10 @@
 """Log probabilities of whole texts under a language model of the corpus.
 
-Words are counted over all training documents.  A causal self-attention model,
-trained on a bounded sample of them, predicts the subwords of a text; its
-probability of a word is mixed with the word's share in the corpus.  Frequent words are
+Words are counted over all training documents.  A causal self-attention model
+predicts the subwords of a text; its probability of a word is mixed with the
+word's share in the corpus.  The model starts from a sample and then learns from
+all training documents: tasks go on from the same weights, each over its own
+documents, and the mean of what they reach is where the next round starts.  Frequent words are
 looked up in a table of bounded size that every task holds; the many rare ones,
 none of which is common enough to crowd a task, get their counts by a join.
 """
@@ -11,6 +13,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from copy import deepcopy
 from dataclasses import dataclass
 from itertools import chain
 
@@ -19,12 +22,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .attention import CLASSES, START, AttentionModel, windows
+from .attention import BATCH, CLASSES, AttentionModel, Trainer, windows
 from .common import map_arrow, slices, staged
 
 FREQUENT = 100_000  # words whose counts every task holds
-SAMPLE_DOCUMENTS = 2_000  # training documents that the attention model learns from, about
-SAMPLE_CHARS = 50_000  # longer ones aren't drawn
+SAMPLE_DOCUMENTS = 2_000  # training documents that the attention model starts from, about
+SAMPLE_CHARS = 50_000  # of each of them at most
+WEIGHED_DOCUMENTS = 200  # that the attention model never learns, about: they tell how far to trust it
+ROUNDS = 4  # in which the training documents are learned, each document in one
+RATE = 1e-3  # of learning in the first round
+PARTS = 16  # into which the weights are cut to be added up
 COUNTED = 600_000  # distinct words a task counts before it passes them on
 REMEMBERED = 300_000  # words whose subwords a task keeps
 END = b""  # stands for the end of a text in the counts
@@ -75,6 +82,11 @@ class TextModel:
         self.subwords = SentencePieceProcessor(model_proto=self.model)
         self.forget()
 
+    def close(self) -> None:
+        """Drop what tasks make for themselves."""
+        self.forget()
+        del self.subwords
+
     def forget(self) -> None:
         self.number: dict[bytes, int] = {}
         self.ids, self.starts = np.zeros(0, dtype=np.int64), np.zeros(1, dtype=np.int64)
@@ -104,6 +116,12 @@ class TextModel:
         ends = np.cumsum(lengths)
         return words, self.ids[np.arange(ends[-1]) + np.repeat(self.starts[words] - ends + lengths, lengths)], lengths
 
+    def windows(self, texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
+        """Inputs and targets from which the attention model learns these texts."""
+        _, ids, lengths = self.laid_out(texts)
+        ends = np.cumsum([len(t) for t in texts])
+        return windows(ids, np.add.reduceat(lengths, np.r_[0, ends[:-1]]))[:2]
+
     def word_scores(self, texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
         """Natural log probability of each word by attention alone, and its frequent-word count (0 for others)."""
         words, ids, lengths = self.laid_out(texts)
@@ -113,6 +131,18 @@ class TextModel:
         found = self.attention.log_probabilities(inputs, targets).ravel()[places].astype(float)
         return np.add.reduceat(found, np.cumsum(lengths) - lengths) + self.extra[words], self.seen[words]
 
+    def weigh(self, texts: list[str]) -> None:
+        """Set the attention model's share in the mixture to what suits ``texts``, which it hasn't learned."""
+        if not texts:
+            return
+        self.open()
+        by_attention, seen = self.word_scores([words_of(t) for t in texts])
+        for _ in range(20):  # expectation maximisation for the mixture's one weight
+            by_model = self.share * np.exp(by_attention)
+            by_count = (1 - self.share) * seen / max(1, self.train_tokens)
+            self.share = float(np.clip((by_model / (by_model + by_count + 1e-300)).mean(), 0.01, 0.99))
+        self.close()
+
     def mixed(self, by_attention: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """log10 of the mixture of both probabilities."""
         with np.errstate(divide="ignore"):
@@ -127,40 +157,98 @@ class TextModel:
         return (larger + F.coalesce(F.log1p(F.exp(-F.abs(by_model - by_count))), F.lit(0.0))) / float(np.log(10))
 
 
-def fit(sample: list[str], model: bytes, counts: dict[bytes, int], train_tokens: int, steps: int = 1500) -> TextModel:
-    """Train the attention model on ``sample`` and weigh it against the counts on a tenth left out."""
+def count_subwords(counts: DataFrame, model: bytes) -> np.ndarray:
+    """How often each subword id occurs in the texts whose words ``counts`` holds."""
     from sentencepiece import SentencePieceProcessor
 
-    size = SentencePieceProcessor(model_proto=model).get_piece_size()
-    same, none = np.arange(size), np.zeros(size)
-    result = TextModel(model, same, none, AttentionModel(), counts, train_tokens)
-    result.open()
-    texts = [words_of(t) for t in sample]
-    learned, tried = [t for i, t in enumerate(texts) if i % 10], texts[::10]
-    if learned:
-        times = np.bincount(result.laid_out(learned)[1], minlength=size)
-    else:
-        times = np.zeros(size, dtype=np.int64)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        subwords = SentencePieceProcessor(model_proto=model)
+        times = np.zeros(subwords.get_piece_size(), dtype=np.int64)
+        for batch in batches:
+            found = [i or [subwords.eos_id()] for i in subwords.encode(batch.column(0).to_pylist(), num_threads=1)]
+            np.add.at(times, list(chain.from_iterable(found)), np.repeat(batch.column(1).to_numpy(), list(map(len, found))))
+        used = np.flatnonzero(times)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(times[used])], ["id", "n"])
+
+    times = np.zeros(SentencePieceProcessor(model_proto=model).get_piece_size(), dtype=np.int64)
+    for i, n in map_arrow(counts.select("word", "c"), run, "id long, n long").groupBy("id").agg(F.sum("n")).collect():
+        times[i] = n
+    return times
+
+
+def start(sample: list[str], model: bytes, counts: dict[bytes, int], train_tokens: int, times: np.ndarray) -> TextModel:
+    """A model that has learned from ``sample``; the subwords most frequent by ``times`` get ids of their own."""
     kept = np.argsort(-times, kind="stable")[:CLASSES * CLASSES - 2]
-    result.small = np.full(size, OTHER)
-    result.small[kept] = np.arange(len(kept)) + 2  # START and OTHER come first
-    rest = result.small == OTHER
-    result.within = np.where(rest, np.log((times + 0.1) / (times + 0.1)[rest].sum()), 0.0)
-    result.forget()
-    if learned:
-        _, ids, lengths = result.laid_out(learned)
-        ends = np.cumsum([len(t) for t in learned])
-        inputs, targets, _ = windows(ids, np.add.reduceat(lengths, np.r_[0, ends[:-1]]))
-        result.attention.train(inputs, targets, steps)
-        by_attention, seen = result.word_scores(tried)
-        for _ in range(20):  # expectation maximisation for the mixture's one weight
-            by_model = result.share * np.exp(by_attention)
-            result.share = float(np.clip((by_model / (by_model + (1 - result.share) * seen / max(1, train_tokens) + 1e-300)).mean(), 0.01, 0.99))
-    result.forget()
-    del result.subwords  # tasks open their own
+    small = np.full(len(times), OTHER)
+    small[kept] = np.arange(len(kept)) + 2  # START and OTHER come first
+    rest = small == OTHER
+    within = np.where(rest, np.log((times + 0.1) / (times + 0.1)[rest].sum()), 0.0)
+    result = TextModel(model, small, within, AttentionModel(), counts, train_tokens)
+    if sample:
+        result.open()
+        result.attention.train(*result.windows([words_of(t) for t in sample]))
+        result.close()
     return result
 
 
+def learn_all(docs: DataFrame, scorer: TextModel, rate: float) -> None:
+    """Go on learning from every text of ``docs`` (one column), in all tasks at once; the weights become the tasks' mean."""
+    shared = docs.sparkSession.sparkContext.broadcast(scorer)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scorer = shared.value
+        scorer.open()
+        attention, rng, seen = deepcopy(scorer.attention), np.random.default_rng(11), 0
+        trainer = Trainer(attention)
+        for batch in slices(batches, 0, 1_000_000):
+            inputs, targets = scorer.windows([words_of(t.as_py()) for t in batch.column(0)])
+            for at in np.array_split(rng.permutation(len(inputs)), max(1, len(inputs) // BATCH)):
+                trainer.learn(inputs[at], targets[at], rate)
+            seen += len(inputs)
+        if seen:
+            parts = [w.tobytes() for w in np.array_split(attention.flat(), PARTS)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(range(PARTS), pa.int32()), pa.array([seen] * PARTS, pa.int64()), pa.array(parts, pa.binary())], names)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        seen: Counter = Counter()
+        for batch in batches:
+            for part, n, weights in zip(*(c.to_pylist() for c in batch.columns)):
+                sums[part] = sums.get(part, 0) + n * np.frombuffer(weights, dtype=np.float32).astype(float)
+                seen[part] += n
+        means = [(s / seen[part]).astype(np.float32).tobytes() for part, s in sums.items()]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(sums, pa.int32()), pa.array([seen[p] for p in sums], pa.int64()), pa.array(means, pa.binary())], names)
+
+    names, schema = ["part", "seen", "weights"], "part int, seen long, weights binary"
+    learned = map_arrow(map_arrow(docs, run, schema).repartition(PARTS, "part"), add, schema).collect()
+    if learned:
+        scorer.attention.load(np.frombuffer(b"".join(r["weights"] for r in sorted(learned)), dtype=np.float32))
+    shared.unpersist()
+
+
+def start_and_learn(training: DataFrame, documents: int, model: bytes, counts: dict[bytes, int], train_tokens: int,
+                    times: np.ndarray) -> TextModel:
+    """The model of all texts in ``training`` (one column), of which there are ``documents``."""
+
+    def dealt(use: str, ways: int) -> Column:
+        return F.pmod(F.xxhash64("text", F.lit(use)), F.lit(ways))
+
+    def drawn(rows: DataFrame, most: int) -> list[str]:
+        return sorted(r[0] for r in rows.select(F.substring("text", 1, SAMPLE_CHARS)).limit(most).collect())
+
+    texts = training.select(F.coalesce("text", F.lit("")).alias("text"))
+    weighed = (dealt("weigh", max(10, documents // WEIGHED_DOCUMENTS)) == 0) & (F.length("text") <= SAMPLE_CHARS)
+    learned = texts.filter(~weighed)
+    sample = learned.filter(dealt("sample", max(1, documents // SAMPLE_DOCUMENTS)) == 0)
+    scorer = start(drawn(sample, 2 * SAMPLE_DOCUMENTS), model, counts, train_tokens, times)
+    for k in range(ROUNDS):
+        learn_all(learned.filter(dealt("round", ROUNDS) == k), scorer, RATE * (1 - k / ROUNDS))
+    scorer.weigh(drawn(texts.filter(weighed), 2 * WEIGHED_DOCUMENTS))
+    return scorer
+
+
 def score_texts(docs: DataFrame, held_out: Column, model: bytes, text: str = "text", id_column: str = "doc_id") -> DataFrame:
     """Score every row of ``docs``; the model learns from those where ``held_out`` is false.
 
@@ -182,11 +270,8 @@ def score_texts(docs: DataFrame, held_out: Column, model: bytes, text: str = "te
     frequent = {r["word"].encode(): r["c"] for r in words.orderBy(F.desc("c"), "word").limit(FREQUENT).collect()}
     least = min(frequent.values(), default=0)
     frequent[END] = documents
-    one_in = max(1, documents // SAMPLE_DOCUMENTS)
-    drawn = training.filter(F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(one_in)) == 0).filter(
-        F.length("text") <= SAMPLE_CHARS).select("doc_id", "text").limit(2 * SAMPLE_DOCUMENTS)
-    shared = session.sparkContext.broadcast(
-        fit([r["text"] for r in sorted(drawn.collect(), key=str)], model, frequent, train_tokens))
+    scorer = start_and_learn(training.select("text"), documents, model, frequent, train_tokens, count_subwords(counts, model))
+    shared = session.sparkContext.broadcast(scorer)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = shared.value
@@ -217,7 +302,7 @@ def score_texts(docs: DataFrame, held_out: Column, model: bytes, text: str = "te
     found = scored.select("row", F.inline("rare")).join(others, "word", "left")
     smoothed = F.log10(F.coalesce("c", F.lit(0)) + 0.1)
     looked_up = found.groupBy("row").agg(
-        F.count("c").alias("n_rare"), F.sum(smoothed).alias("by_rare"), F.sum(shared.value.mixed_column()).alias("rare_score"))
+        F.count("c").alias("n_rare"), F.sum(smoothed).alias("by_rare"), F.sum(scorer.mixed_column()).alias("rare_score"))
     total = np.log10(train_tokens + 0.1 * (distinct + 1))
     return scored.drop("rare").join(looked_up, "row", "left").select(
         "doc_id", "held_out", "n_tokens",

@@ -61,6 +61,32 @@ def test_scores_beat_word_counts_on_held_out_texts(make_docs, model, monkeypatch
     assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
 
 
+def test_every_training_text_is_learned_once(make_docs, model, monkeypatch):
+    texts = [f"text {i} " + "long " * (i % 2 * 20_000) for i in range(60)]
+    learned = []
+    monkeypatch.setattr(lm_scoring, "SAMPLE_DOCUMENTS", 5)
+    monkeypatch.setattr(AttentionModel, "train", lambda *_: None)
+    monkeypatch.setattr(lm_scoring, "learn_all", lambda docs, *_: learned.extend(r.text for r in docs.collect()))
+    lm_scoring.score_texts(make_docs(texts), F.lit(False), model)
+    assert len(learned) == len(set(learned)) and set(learned) <= set(texts)
+    assert set(texts[1::2]) <= set(learned) and len(learned) > 40  # some short ones are left to weigh the model
+
+
+def test_tasks_learn_from_their_texts(make_docs, model):
+    words = ["lona", "midi", "takor", "rebel", "suna", "verdi"]
+    docs = make_docs([" ".join(words * 400)] * 60).select("text").repartition(2)
+    scorer = lm_scoring.start([], model, {}, 1, lm_scoring.count_subwords(lm_scoring.count_words(docs, "text"), model))
+
+    def score() -> float:
+        scorer.open()
+        return scorer.word_scores([[w.encode() for w in words * 9]])[0].mean()
+
+    before = score()
+    scorer.close()
+    lm_scoring.learn_all(docs, scorer, 4e-3)
+    assert score() > before / 2
+
+
 def test_odd_rows(odd_docs, model):
     for held_out in (F.lit(False), F.lit(True), F.coalesce(F.col("doc_id") % 2 == 0, F.lit(False))):
         rows = lm_scoring.score_texts(odd_docs, held_out, model).collect()
