@@ -11,7 +11,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
-from math import log10
+from math import inf, log10
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -30,7 +30,7 @@ HEX_RUN = re.compile(r"[0-9a-f]{24,}")
 # A credential word, then the value, with a few words or marks between at most.
 CONTEXT = re.compile(
     r"""\b(?:password|passwd|passphrase|passcode|pwd|credentials?|secret|token|api[ _-]?key|private[ _-]?key|login|bearer)\b"""
-    r"""["']?\s{0,3}(?:is|was|are|to|:=|=>|[:=])?\s{0,3}["'(<]?([^\s"'<>()]{8,128})""", re.ASCII | re.IGNORECASE)
+    r"""["']?\s{0,3}(?:is|was|are|to|:=|=>|[:=])?\s{0,3}["'(<]?([^\s"'<>()]{8,})""", re.ASCII | re.IGNORECASE)
 CONTEXT_HINTS = (*HINTS, "passphrase", "passcode", "pwd", "credential", "api", "private", "login", "bearer")
 MIN_GUESSES = 10.0  # power of ten from which a value counts as secret
 
@@ -48,37 +48,53 @@ def _single(char: str) -> float:
     return log10(10 if char.isdigit() else 26 if char.isalpha() and char.isascii() else 33 if char.isascii() else 1000)
 
 
-def guess_cost(value: str, common: dict[str, int]) -> float:
-    """Power of ten of the guesses for ``value``: the cheapest cut into words, dates, repeats, walks and characters."""
-    lower = value.lower() if value.isascii() else value
+def guess_cost(text: str, common: dict[str, int], enough: float = inf, begin: int = 0, stop: int | None = None) -> float:
+    """Power of ten of the guesses for ``text[begin:stop]``: the cheapest cut into words, dates, repeats, walks and characters.
+
+    Costs from ``enough`` on are given as infinite, and the search ends when all are.
+    """
+    stop = len(text) if stop is None else stop
     longest = max(map(len, common), default=0)
-    cost = [0.0] + [float("inf")] * len(value)
-
-    def reach(start: int, end: int, price: float) -> None:
-        cost[end] = min(cost[end], cost[start] + price)
-
-    for start in range(len(value)):
-        reach(start, start + 1, _single(value[start]))
-        for end in range(start + 3, min(len(value), start + longest) + 1):
-            rank = common.get(lower[start:end])
-            if rank:
-                word = value[start:end]
-                reach(start, end, log10(rank + 1) + (0 if word == lower[start:end] else log10(2 if word.istitle() or word.isupper() else 2 ** len(word))))
-        if date := DATE.match(value, start):
-            reach(start, date.end(), log10(365 * 120) if date.end() - start > 4 else log10(120))
-        end = start + 1
-        while end < len(value) and value[end] == value[start]:
-            end += 1
-            reach(start, end, _single(value[start]) + log10(end - start))
+    reach_back = max(longest, *map(len, KEY_ROWS))  # how far a cut from before a run of one character leads into it
+    cost = {begin: 0.0}  # of the places reached and not yet left
+    run, run_end = begin, begin
+    for start in range(begin, stop):
+        if start == run_end:
+            run, run_end = start, start + 1
+            while run_end < stop and text[run_end] == text[start]:
+                run_end += 1
+        if not cost:
+            return inf
+        so_far = cost.pop(start, inf)
+        if so_far == inf:
+            continue
+
+        def reach(end: int, price: float) -> None:
+            if so_far + price < min(enough, cost.get(end, inf)):
+                cost[end] = so_far + price
+
+        single = _single(text[start])
+        reach(start + 1, single)
+        near = text[start:min(stop, start + reach_back)]
+        lower = "".join(c.lower() if len(c.lower()) == 1 else c for c in near)
+        for size in range(3, min(len(near), longest) + 1):
+            if rank := common.get(lower[:size]):
+                word = near[:size]
+                reach(start + size, log10(rank + 1) + (0 if word == lower[:size] else log10(2 if word.istitle() or word.isupper() else 2 ** size)))
+        if date := DATE.match(text, start, stop):
+            reach(date.end(), log10(365 * 120) if date.end() - start > 4 else log10(120))
+        if start <= run + reach_back:  # later ones cost no less than the run from its start
+            for end in range(start + 2, run_end + 1):
+                reach(end, single + log10(end - start))
         for row in KEY_ROWS:
-            at = row.find(lower[start])
+            at = row.find(lower[0])
             for step in (1, -1) if at >= 0 else ():
-                end, place = start + 1, at + step
-                while end < len(value) and 0 <= place < len(row) and row[place] == lower[end]:
-                    end, place = end + 1, place + step
-                    if end - start >= 3:
-                        reach(start, end, log10(len(row) * 2 * len(KEY_ROWS) * (end - start)))
-    return cost[-1]
+                size, place = 1, at + step
+                while size < len(near) and 0 <= place < len(row) and row[place] == lower[size]:
+                    size, place = size + 1, place + step
+                    if size >= 3:
+                        reach(start + size, log10(len(row) * 2 * len(KEY_ROWS) * size))
+    return cost.get(stop, inf) if stop > begin else 0.0
 
 
 class SecretScanner:
@@ -105,16 +121,16 @@ class SecretScanner:
         added = []
         if any(h in lower for h in CONTEXT_HINTS):
             for m in CONTEXT.finditer(text):
-                start, end = m.span(1)
                 value = m[1].rstrip(".,;:!?")
-                if not any(s < end and start < e for _, s, e in base) and self.is_secret(value):
-                    added.append((GUESSED, start, start + len(value)))
+                start, end = m.start(1), m.start(1) + len(value)
+                if not any(s <= start and end <= e for _, s, e in base) and self.is_secret(value):
+                    added.append((GUESSED, start, end))
         return base, added
 
     def is_secret(self, value: str) -> bool:
         """Whether ``value`` mixes letters with digits or marks, unlike prose, and takes many guesses."""
         mixed = any(c.isalpha() for c in value) and any(c.isdigit() for c in value)
-        return len(value) >= 8 and mixed and guess_cost(value, self.common) >= self.min_guesses
+        return len(value) >= 8 and mixed and guess_cost(value, self.common, self.min_guesses) >= self.min_guesses
 
 
 def listed(spans: list[tuple[str, int, int]]) -> str:
