@@ -27,10 +27,12 @@ HINTS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]+")
 HEX_RUN = re.compile(r"[0-9a-f]{24,}")
 
-# A credential word, then the value, with a few words or marks between at most.
+# A credential word that a value follows, with a few words or marks between at most.  Only the word itself is
+# used up: what follows may be another credential word, as in "login password is".
 CONTEXT = re.compile(
     r"""\b(?:password|passwd|passphrase|passcode|pwd|credentials?|secret|token|api[ _-]?key|private[ _-]?key|login|bearer)\b"""
-    r"""["']?\s{0,3}(?:is|was|are|to|:=|=>|[:=])?\s{0,3}["'(<]?([^\s"'<>()]{8,})""", re.ASCII | re.IGNORECASE)
+    r"""(?=["']?\s{0,3}(?:is|was|are|to|:=|=>|[:=])?\s{0,3}["'(<]?([^\s"'<>()]{8}))""", re.ASCII | re.IGNORECASE)
+VALUE = re.compile(r"""[^\s"'<>()]+""", re.ASCII)
 CONTEXT_HINTS = (*HINTS, "passphrase", "passcode", "pwd", "credential", "api", "private", "login", "bearer")
 MIN_GUESSES = 10.0  # power of ten from which a value counts as secret
 
@@ -97,6 +99,18 @@ def guess_cost(text: str, common: dict[str, int], enough: float = inf, begin: in
     return cost.get(stop, inf) if stop > begin else 0.0
 
 
+def named_values(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of the value after each credential word, without the marks that end a sentence."""
+    whole = end = 0
+    for m in CONTEXT.finditer(text):
+        start = m.start(1)
+        if start >= whole:  # else it ends where the one before does
+            whole = end = VALUE.match(text, start).end()
+            while end > start and text[end - 1] in ".,;:!?":
+                end -= 1
+        yield start, end
+
+
 class SecretScanner:
     """Finds the spans (kind, start, end) of secrets; starts and ends count code points."""
 
@@ -118,19 +132,17 @@ class SecretScanner:
             return [], []
         lower = text.lower()
         base = self.known_forms(text, lower)
-        added = []
+        added = {}  # start by end: of values that end together the innermost stays
         if any(h in lower for h in CONTEXT_HINTS):
-            for m in CONTEXT.finditer(text):
-                value = m[1].rstrip(".,;:!?")
-                start, end = m.start(1), m.start(1) + len(value)
-                if not any(s <= start and end <= e for _, s, e in base) and self.is_secret(value):
-                    added.append((GUESSED, start, end))
-        return base, added
-
-    def is_secret(self, value: str) -> bool:
-        """Whether ``value`` mixes letters with digits or marks, unlike prose, and takes many guesses."""
-        mixed = any(c.isalpha() for c in value) and any(c.isdigit() for c in value)
-        return len(value) >= 8 and mixed and guess_cost(value, self.common, self.min_guesses) >= self.min_guesses
+            for start, end in named_values(text):
+                if not any(s <= start and end <= e for _, s, e in base) and self.is_secret(text, start, end):
+                    added[end] = start
+        return base, [(GUESSED, start, end) for end, start in added.items()]
+
+    def is_secret(self, text: str, start: int, end: int) -> bool:
+        """Whether ``text[start:end]`` mixes letters with digits, unlike prose, and takes many guesses."""
+        mixed = any(c.isalpha() for c in text[start:end]) and any(c.isdigit() for c in text[start:end])
+        return end - start >= 8 and mixed and guess_cost(text, self.common, self.min_guesses, start, end) >= self.min_guesses
 
 
 def listed(spans: list[tuple[str, int, int]]) -> str:
