@@ -3,13 +3,15 @@
 Three patterns find keys of a known form.  Where a text speaks of a credential
 without such a form, the value after it is judged by the guesses an attacker
 needs: the cheapest way to put it together from common words, dates, repeats,
-keyboard walks and single characters, found by dynamic programming.
+keyboard walks and single characters, found by dynamic programming.  Words
+are ranked by their counts over the corpus, which makes prose cheap.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+from collections import Counter
 from collections.abc import Iterator
 from math import inf, log10
 
@@ -17,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .common import map_arrow, slices
+from .common import map_arrow, slices, staged
 
 ASSIGN, ACCESS, HEX, GUESSED = "assign", "access", "hex", "guessed"
 KINDS = (ASSIGN, ACCESS, HEX, GUESSED)
@@ -36,10 +38,16 @@ VALUE = re.compile(r"""[^\s"'<>()]+""", re.ASCII)
 CONTEXT_HINTS = (*HINTS, "passphrase", "passcode", "pwd", "credential", "api", "private", "login", "bearer")
 MIN_GUESSES = 10.0  # power of ten from which a value counts as secret
 
+WORD = re.compile(r"[^\W\d_]{3,40}")
+LONGEST = 40
+RANKED = 100_000  # most frequent words of the corpus, which every task holds
+COUNTED = 600_000  # distinct words a task counts before it passes them on
+
 # Words that open guessing lists, the most frequent first.
 COMMON = ("password qwerty dragon monkey letmein football iloveyou admin welcome login master hello shadow sunshine princess "
           "secret superman batman trustno test user guest root love pass ninja summer winter spring autumn changeme default "
-          "access freedom whatever computer internet server example token key value").split()
+          "access freedom whatever computer internet server example token key value passphrase passcode credential credentials "
+          "bearer private").split()
 KEY_ROWS = ("1234567890-=", "qwertyuiop[]", "asdfghjkl;'", "zxcvbnm,./", "abcdefghijklmnopqrstuvwxyz")
 DATE = re.compile(r"(?:19|20)\d\d(?:[-/._]?(?:0[1-9]|1[0-2])[-/._]?(?:0[1-9]|[12]\d|3[01]))?"
                   r"|(?:0[1-9]|[12]\d|3[01])[-/._]?(?:0[1-9]|1[0-2])[-/._]?(?:(?:19|20)?\d\d)")
@@ -56,8 +64,7 @@ def guess_cost(text: str, common: dict[str, int], enough: float = inf, begin: in
     Costs from ``enough`` on are given as infinite, and the search ends when all are.
     """
     stop = len(text) if stop is None else stop
-    longest = max(map(len, common), default=0)
-    reach_back = max(longest, *map(len, KEY_ROWS))  # how far a cut from before a run of one character leads into it
+    reach_back = max(LONGEST, *map(len, KEY_ROWS))  # how far a cut from before a run of one character leads into it
     cost = {begin: 0.0}  # of the places reached and not yet left
     run, run_end = begin, begin
     for start in range(begin, stop):
@@ -79,7 +86,7 @@ def guess_cost(text: str, common: dict[str, int], enough: float = inf, begin: in
         reach(start + 1, single)
         near = text[start:min(stop, start + reach_back)]
         lower = "".join(c.lower() if len(c.lower()) == 1 else c for c in near)
-        for size in range(3, min(len(near), longest) + 1):
+        for size in range(3, min(len(near), LONGEST) + 1):
             if rank := common.get(lower[:size]):
                 word = near[:size]
                 reach(start + size, log10(rank + 1) + (0 if word == lower[:size] else log10(2 if word.istitle() or word.isupper() else 2 ** size)))
@@ -114,9 +121,9 @@ def named_values(text: str) -> Iterator[tuple[int, int]]:
 class SecretScanner:
     """Finds the spans (kind, start, end) of secrets; starts and ends count code points."""
 
-    def __init__(self, min_guesses: float = MIN_GUESSES):
+    def __init__(self, ranks: dict[str, int] | None = None, min_guesses: float = MIN_GUESSES):
         self.min_guesses = min_guesses
-        self.common = {w: i for i, w in enumerate(COMMON, 1)}
+        self.common = (ranks or {}) | {w: i for i, w in enumerate(COMMON, 1)}
 
     def known_forms(self, text: str, lower: str) -> list[tuple[str, int, int]]:
         found = []
@@ -140,9 +147,47 @@ class SecretScanner:
         return base, [(GUESSED, start, end) for end, start in added.items()]
 
     def is_secret(self, text: str, start: int, end: int) -> bool:
-        """Whether ``text[start:end]`` mixes letters with digits, unlike prose, and takes many guesses."""
-        mixed = any(c.isalpha() for c in text[start:end]) and any(c.isdigit() for c in text[start:end])
-        return end - start >= 8 and mixed and guess_cost(text, self.common, self.min_guesses, start, end) >= self.min_guesses
+        """Whether ``text[start:end]`` takes many guesses."""
+        return end - start >= 8 and guess_cost(text, self.common, self.min_guesses, start, end) >= self.min_guesses
+
+
+def word_ranks(docs: DataFrame, text: str) -> dict[str, int]:
+    """Ranks of the most frequent words of ``docs``, lower-cased, from those that occur twice at least.
+
+    What follows a credential word isn't counted, so that a password doesn't become a word by its copies.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: Counter = Counter()
+
+        def counted() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], ["word", "c"])
+
+        for batch in batches:
+            for t in batch.column(0):
+                value, at = t.as_py() or "", 0
+                lower = value.lower()
+                if any(h in lower for h in CONTEXT_HINTS):
+                    for start, end in named_values(value):
+                        if start >= at:
+                            counts.update(WORD.findall(value[at:start].lower()))
+                            at = end
+                    lower = value[at:].lower()
+                counts.update(WORD.findall(lower))
+            if len(counts) > COUNTED:
+                yield counted()
+                counts.clear()
+        yield counted()
+
+    counts = staged(map_arrow(docs.select(text), run, "word string, c long").groupBy("word").agg(F.sum("c").alias("c")).filter("c > 1"))
+    least, words = 1, 0  # words with the same count are taken all or none, so that no more than these are collected
+    for c, n in sorted(map(tuple, counts.groupBy("c").count().collect()), reverse=True):
+        words += n
+        if words > RANKED:
+            least = c
+            break
+    most = sorted(counts.filter(F.col("c") > least).collect(), key=lambda r: (-r["c"], r["word"]))
+    return {r["word"]: i for i, r in enumerate(most, 1)}
 
 
 def listed(spans: list[tuple[str, int, int]]) -> str:
@@ -157,8 +202,10 @@ def find_secrets(docs: DataFrame, text: str = "text", id_column: str = "doc_id")
     those of known form.  Null and empty texts have none.
     """
 
+    ranks = docs.sparkSession.sparkContext.broadcast(word_ranks(docs, text))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scanner = SecretScanner()
+        scanner = SecretScanner(ranks.value)
         for batch in slices(batches, 1):
             rows = []
             for t in batch.column(1):
