@@ -3,8 +3,9 @@
 A sequence starts with a seed document and goes on with the unused documents
 most like it, so that what stands in one window belongs together.  Likeness is
 BM25 over token ids, with document frequencies counted over the whole corpus.
-The inverted index is sharded: documents go to a shard by their most telling
-token, so that like ones meet, and common tokens spread over many shards.
+The inverted index is sharded: documents are sorted by their most telling tokens,
+the first of them first, and each shard holds a stretch of that order.  So like
+ones meet, and many with one token in common are parted by the next ones.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from .common import map_arrow, slices, staged
 WINDOW = 4096
 SHARD_TOKENS = 2_000_000  # tokens that one index holds
 SHARD_DOCUMENTS = 2_000
+SORTED_BY = 8  # telling tokens by which documents are sorted
 QUERY_TERMS = 32  # telling tokens of a seed that are looked up
 REMEMBERED = 600_000  # words whose ids a worker keeps
 MARKS = frozenset(",.;:!?")  # always pre-tokens of their own when they follow letters and end a word
@@ -233,20 +235,18 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 2, window: int
     """
     kept = id_type(tokenizer, end_id)
     encoded = staged(encode_documents(docs, tokenizer, end_id, kept, text, id_column))
-    idf, documents, mean_length = _statistics(encoded, kept)
+    idf, _, mean_length = _statistics(encoded, kept)
     shared = encoded.sparkSession.sparkContext.broadcast(idf)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         idf = shared.value
         for batch in batches:
-            best = []
+            telling = []
             for ids in batch.column(1):
                 found, times = np.unique(np.frombuffer(ids.as_py(), dtype=kept), return_counts=True)
-                best.append(int(found[np.argmax(idf[found] * times / (times + K1))]))
-            # A token in many documents leads to as many shards as these may fill.
-            share = np.maximum(1, documents / np.exp(idf[best]) / SHARD_DOCUMENTS).astype(np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(best, pa.int64()), pa.array(share)], ["doc_id", "ids", "topic", "shards"])
+                best = np.argsort(-idf[found] * times / (times + K1), kind="stable")[:SORTED_BY]
+                telling.append(found[best].astype(">u4").tobytes())  # bytes sort as the numbers do
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(telling, pa.binary())], ["doc_id", "ids", "telling"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = Packer(shared.value, mean_length, TaskContext.get().partitionId() << 40, window)
@@ -273,7 +273,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 2, window: int
         yield from rows(packer.finish())
 
     kind = encoded.schema["doc_id"].dataType.simpleString()
-    routed = map_arrow(encoded, route, f"doc_id {kind}, ids binary, topic long, shards long")
-    dealt = routed.withColumn("shard", F.expr("pmod(xxhash64(doc_id), shards)")).repartition("topic", "shard")
-    ordered = dealt.sortWithinPartitions("topic", "shard", "doc_id").select("doc_id", "ids")
+    routed = map_arrow(encoded, route, f"doc_id {kind}, ids binary, telling binary")
+    # Ids part what is alike in all these tokens, so that no task gets a large group of copies alone.
+    dealt = routed.repartitionByRange("telling", "doc_id")
+    ordered = dealt.sortWithinPartitions("telling", "doc_id").select("doc_id", "ids")
     return map_arrow(ordered, run, f"doc_id {kind}, {SCHEMA}").withColumnRenamed("doc_id", id_column)

@@ -61,3 +61,14 @@ def test_neighbours_come_by_bm25():
     shard.unused[[5, 7]] = False
     assert set(shard.neighbours(5)[:3].tolist()) == {6, 8, 9}
     assert len(shard.neighbours(5)) == 13
+
+
+def test_like_documents_meet_however_many_share_a_token(make_docs, tokenizer, monkeypatch):
+    monkeypatch.setattr("lodestar.llm.retrieval_packing.SHARD_DOCUMENTS", 8)
+    words = "apple river stone cloud horse music paper glass metal bread chair light water tiger"
+    pairs = [f"{a} {b} " * 5 for i, a in enumerate(words.split()) for b in words.split()[i + 1:]]
+    texts = ["zebra " * 60 + pairs[i % len(pairs)] for i in range(4 * len(pairs))]  # four copies each
+    pieces = pack_documents(make_docs(texts), tokenizer, window=256).orderBy("sequence_id", "offset").collect()
+    order = list(dict.fromkeys(p.doc_id for p in pieces))
+    beside = sum(texts[a] == texts[b] for a, b in zip(order, order[1:]))
+    assert beside > len(texts) / 2  # of three quarters at most
