@@ -3,7 +3,8 @@
 Each task assigns its points and keeps running per-cluster totals (member
 count, cost, element sums), emitting one row per cluster at the end.  Only
 those partial rows are shuffled (k per task and model, independent of the
-number of points), and a hash aggregate on (model, cluster_id) adds them up.
+number of points), dealt by (model, cluster_id), and a second Arrow pass adds
+them up.
 Nothing is grouped per point, so a cluster or a feed holding a third of all
 points costs no more than any other.
 
@@ -79,10 +80,19 @@ def _partials(points: DataFrame, models, metric, features: str, group_col: str |
 
 
 def _combine(partials: DataFrame, d: int) -> DataFrame:
-    """(model, cluster_id, n, cost, sums) totals from the partial rows of each task."""
-    return partials.groupBy("model", "cluster_id").agg(
-        F.sum("n").alias("n"), F.sum("cost").alias("cost"),
-        F.array(*[F.sum(F.col("sums")[i]) for i in range(d)]).alias("sums"))
+    """(model, cluster_id, n, cost, sums) totals from the partial rows of each task.
+
+    The rows of a cluster meet in one partition and are added as they arrive,
+    so a task holds one total for each of its clusters.
+    """
+
+    def run(batches):
+        totals = kernel.PartialTotals(d)
+        for batch in batches:
+            totals.add(batch)
+        yield totals.to_batch()
+
+    return partials.repartition("model", "cluster_id").mapInArrow(run, kernel.STEP_SCHEMA)
 
 
 def _collect_totals(points: DataFrame, models, metric, features, group_col=None, group_keys=None) -> list:

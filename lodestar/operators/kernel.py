@@ -27,6 +27,9 @@ import pyarrow.compute as pc
 from .model import EUCLIDEAN, Centroids
 
 
+DISTANCE_BLOCK = 1 << 17  # distances worked on at a time
+
+
 class WidthError(ValueError):
     """A point does not have the centroids' width."""
 
@@ -56,24 +59,32 @@ def batch_matrix(col, d: int):
 
 
 def distance_matrix(X: np.ndarray, C: np.ndarray, metric: str) -> np.ndarray:
-    """(m, k) distances between the rows of X and the rows of C, summed in position order."""
+    """(m, k) distances between the rows of X and the rows of C, summed in position order.
+
+    Held centroid by centroid, so that each addition runs along many points.
+    """
     m, d = X.shape
     k = C.shape[0]
-    acc = np.zeros((m, k))
+    acc = np.zeros((k, m))
     if m == 0 or k == 0:
-        return acc
+        return acc.T
     l2 = metric == EUCLIDEAN
+    block = max(256, DISTANCE_BLOCK // k)
     with np.errstate(all="ignore"):
-        for i in range(d):
-            t = X[:, i, None] - C[None, :, i]
-            if l2:
-                np.multiply(t, t, out=t)
-            else:
-                np.abs(t, out=t)
-            acc += t
+        for start in range(0, m, block):
+            columns = np.ascontiguousarray(X[start:start + block].T)
+            part = acc[:, start:start + block]
+            t = np.empty(part.shape)
+            for i in range(d):
+                np.subtract(columns[i], C[:, i, None], out=t)
+                if l2:
+                    np.multiply(t, t, out=t)
+                else:
+                    np.abs(t, out=t)
+                part += t
         if l2:
             np.sqrt(acc, out=acc)
-    return acc
+    return acc.T
 
 
 def nearest(dist: np.ndarray):
@@ -158,6 +169,37 @@ def step_rows_to_batch(rows) -> pa.RecordBatch:
     ], names=["model", "cluster_id", "n", "cost", "sums"])
 
 
+class PartialTotals:
+    """Adds up partial rows by model and cluster."""
+
+    def __init__(self, d: int):
+        self.d = d
+        self.slots: dict = {}  # (model, cluster id or None for the unassigned) -> row of the arrays below
+        self.count = np.zeros(0, dtype=np.int64)
+        self.cost = np.zeros(0)
+        self.sums = np.zeros((0, d))
+
+    def add(self, batch: pa.RecordBatch) -> None:
+        model, cluster, n, cost, sums = batch.columns
+        keys = zip(model.to_pylist(), cluster.to_pylist())
+        slot = np.array([self.slots.setdefault(key, len(self.slots)) for key in keys], dtype=np.int64)
+        new = len(self.slots) - len(self.count)
+        self.count = np.concatenate([self.count, np.zeros(new, dtype=np.int64)])
+        self.cost = np.concatenate([self.cost, np.zeros(new)])
+        self.sums = np.concatenate([self.sums, np.zeros((new, self.d))])
+        np.add.at(self.count, slot, n.to_numpy())
+        np.add.at(self.cost, slot, cost.fill_null(0.0).to_numpy())
+        members = sums.is_valid().to_numpy(zero_copy_only=False)
+        np.add.at(self.sums, slot[members], sums.flatten().to_numpy().reshape(-1, self.d))
+
+    def to_batch(self) -> pa.RecordBatch:
+        """One row per model and cluster; the unassigned have null cost and sums."""
+        return step_rows_to_batch([
+            (model, cluster, int(self.count[i]), None, None) if cluster is None else
+            (model, cluster, int(self.count[i]), float(self.cost[i]), self.sums[i].tolist())
+            for (model, cluster), i in self.slots.items()])
+
+
 def group_codes(col, keys: list) -> np.ndarray:
     """Index into ``keys`` for every value of a column (null matches a None key); -1 if absent."""
     present = [k for k in keys if k is not None]
