@@ -15,15 +15,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.javafmt import centroid_line, cost_line
-from ..functions.numbers import STATUS_OK, with_parsed
+from ..functions.numbers import STATUS_BLANK, STATUS_OK, with_parsed
 from ..operators import aggregate
 from ..operators.assign import split_assignable
 from ..plans.fit import DEFAULT_ITERATIONS, fit
-from ..session import path_exists, stage, work_dir
+from ..session import path_exists, release, stage, work_dir
 from ..sinks.text import read_run_text, write_lines, write_run
-from ..sources.seeds import DEFAULT_K, seed_set_rows, seed_set_summary
+from ..sources.seeds import DEFAULT_K, require_width, seed_set_rows, seed_set_summary
 from ..sources.tables import POINT_LINES, RUN_FILES, RUN_REQUESTS, SEED_FILES
-from ..sources.text import STATUS_BAD_WIDTH, classify_lines, parse_lines, points_from_lines
+from ..sources.text import STATUS_BAD_WIDTH, classify_lines, parse_lines
 from .common import DEFAULT_SET, METRIC_ORDER, WIDTH, workspace
 
 LINE_KEYS = ["file_name", "line_no"]
@@ -219,31 +219,37 @@ def saved_run_status(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- whole text runs
 
 def text_run(spark: SparkSession, lines: DataFrame, seeds, metric: str, iterations: int, root: str,
-             width: int | None = None) -> DataFrame:
-    """The whole text job: parse points (a bad token fails), run, write files per iteration.
+             width: int = WIDTH) -> DataFrame:
+    """The whole text job: parse points, run, write files per iteration.
 
-    Points are parsed and checked before anything is written, so a bad token
-    or a point of another width than the seeds fails the job with no output.
+    Lines are judged as :func:`ingest_lines` does and parsed once.  Rejected ones go to
+    ``<root>/quarantine`` with their reason, points that join no final cluster to
+    ``<root>/unassigned``.  Seeds of another width fail the job before it writes anything.
     """
+    require_width(seeds, width)
     if path_exists(spark, root):
         raise FileExistsError(f"output root {root} already exists")
-    points = stage(points_from_lines(lines))
+    classified = classify_lines(lines, width, keep=LINE_KEYS).where(F.col("status") != STATUS_BLANK)
+    rejected = F.col("status") != STATUS_OK
+    parsed = stage(classified.select(*LINE_KEYS, "status", "features", F.when(rejected, F.col("line")).alias("line")))
     try:
-        run = fit(points, seeds, metric, iterations, output=root, width=width)
-        _, rejected = split_assignable(points, run.final, metric, keep=["features"])
-        rejected.write.mode("errorifexists").parquet(f"{root.rstrip('/')}/unassigned")
+        parsed.where(rejected).select(*LINE_KEYS, "line", F.col("status").alias("reason")) \
+            .write.mode("errorifexists").parquet(f"{root.rstrip('/')}/quarantine")
+        points = parsed.where(~rejected).select(*LINE_KEYS, "features")
+        run = fit(points, seeds, metric, iterations, output=root, width=width, resume_existing=True)
+        _, alone = split_assignable(points, run.final, metric, keep=[*LINE_KEYS, "features"])
+        alone.write.mode("errorifexists").parquet(f"{root.rstrip('/')}/unassigned")
         return run.history(spark)
     finally:
-        points.unpersist()
+        release(parsed)
 
 
 def kmeans_text_run_job(spark: SparkSession, base_dir: str, metric: str, set_name: str = DEFAULT_SET,
                         k: int = DEFAULT_K, iterations: int = DEFAULT_ITERATIONS,
                         output_root: str | None = None) -> DataFrame:
     ws = workspace(spark, base_dir)
-    seeds = ws.seeds(set_name, k, width=None)
-    lines = ws.table(POINT_LINES).select("line")
-    return text_run(spark, lines, seeds, metric, iterations, output_root or work_dir(spark))
+    seeds = ws.seeds(set_name, k)
+    return text_run(spark, ws.table(POINT_LINES), seeds, metric, iterations, output_root or work_dir(spark))
 
 
 def kmeans_text_run_euclidean(spark: SparkSession, base_dir: str, set_name: str = DEFAULT_SET,

@@ -3,30 +3,42 @@
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
+from helpers import assert_same_rows
+from lodestar import Centroids, fit
 from lodestar.jobs import clustering, quality, reports, text_jobs
 from lodestar.sources.seeds import read_seed_file
 
 
-def test_text_run_fails_on_bad_token_and_writes_nothing(spark, sf0001, scratch):
+@pytest.mark.parametrize("metric", ["euclidean", "manhattan"])
+def test_text_run_quarantines_bad_lines_and_equals_a_run_on_the_ingested_points(spark, sf0001, scratch, metric):
     root = f"{scratch}/run"
-    with pytest.raises(Exception, match="not a number"):
-        text_jobs.kmeans_text_run_euclidean(spark, sf0001, output_root=root)
+    job = text_jobs.kmeans_text_run_euclidean if metric == "euclidean" else text_jobs.kmeans_text_run_manhattan
+    got = job(spark, sf0001, output_root=root).collect()
+    points = text_jobs.ingest_point_lines(spark, sf0001, output_root=f"{scratch}/ingest")
+    want = fit(points, clustering.workspace(spark, sf0001).seeds("close"), metric).history(spark).collect()
+    assert_same_rows([tuple(r) for r in got], [tuple(r) for r in want])
+    assert sorted(os.listdir(root)) == sorted([*map(str, range(20)), "quarantine", "unassigned"])
+    quarantines = [spark.read.parquet(f"{p}/quarantine").select("file_name", "line_no", "line", "reason").collect()
+                   for p in (root, f"{scratch}/ingest")]
+    assert quarantines[0] and sorted(quarantines[0]) == sorted(quarantines[1])
+    last = {r.cluster_id: r.centroid for r in got if r.iteration == 19}
+    assert read_seed_file(spark, f"{root}/19/cent").centers.tolist() == [last[c] for c in sorted(last)]
+
+
+@pytest.mark.parametrize("seed_set", ["bad_token", "short_row"])
+def test_text_run_fails_on_a_bad_seed_and_writes_nothing(spark, sf0001, scratch, seed_set):
+    root = f"{scratch}/run"
+    with pytest.raises(ValueError, match=seed_set):
+        text_jobs.kmeans_text_run_euclidean(spark, sf0001, seed_set, output_root=root)
     assert not os.path.exists(root)
 
 
-def test_text_run_on_clean_lines_writes_every_iteration(spark, sf0001, scratch):
-    # Lines made up for the test: the sample's parseable, 58-wide lines only.
-    lines = text_jobs.classify_lines(clustering.workspace(spark, sf0001).table("point_lines"), 58) \
-        .where(F.col("status") == "ok").select("line")
-    seeds = clustering.workspace(spark, sf0001).seeds("close")
-    root = f"{scratch}/run"
-    hist = text_jobs.text_run(spark, lines, seeds, "euclidean", 3, root).collect()
-    assert {r.iteration for r in hist} == {0, 1, 2}
-    assert sorted(os.listdir(root)) == ["0", "1", "2", "unassigned"]
-    back = read_seed_file(spark, f"{root}/2/cent")
-    assert back.k == len([r for r in hist if r.iteration == 2])
+def test_text_run_refuses_seeds_of_another_width_than_the_points(spark, scratch):
+    lines = spark.createDataFrame([("a", 1, "1 2")], "file_name string, line_no long, line string")
+    with pytest.raises(ValueError, match="width"):
+        text_jobs.text_run(spark, lines, Centroids.from_vectors([[0.0]]), "euclidean", 1, f"{scratch}/run", width=2)
+    assert not os.path.exists(f"{scratch}/run")
 
 
 def test_run_job_refuses_existing_root(spark, sf0001, scratch):
