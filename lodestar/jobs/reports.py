@@ -12,15 +12,17 @@ import datetime as dt
 import math
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import assign
+from ..operators.moments import assigned_moments
 from ..session import path_exists, work_dir
 from ..sources.tables import RUN_FILES, VECTORS, VOCAB
 from .common import DEFAULT_SET, METRIC_ORDER, workspace
-from .text_jobs import saved_centroids
+from .text_jobs import saved_model
 
 FLAG_DIM = 57
 
@@ -121,30 +123,48 @@ def simplified_silhouette(spark: SparkSession, base_dir: str, set_name: str = DE
     return (scored.rollup("cluster_id").agg(F.count(F.lit(1)).alias("members"), F.avg("s").alias("silhouette")))
 
 
-def top_distinct(df: DataFrame, keys: list[str], order: list[tuple[str, str]], n: int) -> DataFrame:
+def top_distinct(df: DataFrame, keys: list[str], order: list[tuple[str, str]], n: int,
+                 group: str | None = None) -> DataFrame:
     """The first ``n`` rows of ``df`` by ``order``, with repeats of ``keys`` collapsed to the first of them.
 
-    ``order`` holds (column, "ascending" or "descending").  Each task keeps its
-    first ``n`` distinct rows; only those are dealt by key and thinned once
-    more, so repeats of one row cost no further pass.
+    ``order`` holds (column, "ascending" or "descending").  With ``group``, a
+    whole-number column, the first ``n`` of each group in a column ``rank_no``
+    that counts from 1.  Each task keeps its first ``n`` distinct rows; only
+    those are dealt by key and thinned once more, so repeats of one row or a
+    large group cost no further pass.
     """
 
     def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         best = None
         for batch in batches:
             rows = pa.Table.from_batches([batch])
-            names = rows.column_names
-            others = [c for c in names if c not in keys]
-            rows = (pa.concat_tables([best, rows]) if best else rows).sort_by(order)
-            firsts = rows.group_by(keys, use_threads=False).aggregate([(c, "first") for c in others])
-            firsts = firsts.rename_columns([c.removesuffix("_first") if c not in keys else c for c in firsts.column_names])
-            best = firsts.select(names).sort_by(order).slice(0, n).combine_chunks()
+            narrow = rows.select(list(dict.fromkeys([*keys, *([group] if group else []), *(c for c, _ in order)])))
+            narrow = narrow.append_column(place, pa.array(np.arange(len(rows))))
+            if best:
+                known = best.select(narrow.column_names[:-1])
+                known = known.append_column(place, pa.array(np.arange(len(rows), len(rows) + len(best))))
+                narrow, rows = pa.concat_tables([narrow, known]), pa.concat_tables([rows, best])
+            narrow = narrow.sort_by([*([(group, "ascending")] if group else []), *order])
+            firsts = narrow.group_by(keys, use_threads=False).aggregate([(place, "first")])
+            kept = np.isin(narrow[place].to_numpy(), firsts[f"{place}_first"].to_numpy())
+            narrow = narrow.filter(pa.array(kept))
+            if group:  # sorted by group: a row's rank is its distance from the group's start
+                of = narrow[group].to_numpy()
+                narrow = narrow.filter(pa.array(np.arange(len(of)) - np.searchsorted(of, of) < n))
+            else:
+                narrow = narrow.slice(0, n)
+            best = rows.take(narrow[place]).combine_chunks()
         if best:
             yield from best.to_batches()
 
+    place = "_place"
     by_task = df.mapInArrow(thinned, df.schema)
     by_key = by_task.repartition(*keys).mapInArrow(thinned, df.schema)
-    return by_key.orderBy(*[F.desc(c) if way == "descending" else F.asc(c) for c, way in order]).limit(n)
+    columns = [F.desc(c) if way == "descending" else F.asc(c) for c, way in order]
+    if group is None:
+        return by_key.orderBy(*columns).limit(n)
+    rank = F.row_number().over(Window.partitionBy(group).orderBy(*columns))
+    return by_key.withColumn("rank_no", rank).where(F.col("rank_no") <= n)
 
 
 def outlier_points(spark: SparkSession, base_dir: str, set_name: str = DEFAULT_SET, top: int = 1000) -> DataFrame:
@@ -160,6 +180,27 @@ def outlier_points(spark: SparkSession, base_dir: str, set_name: str = DEFAULT_S
                                       f"distance double")
 
 
+def cluster_exemplars(spark: SparkSession, base_dir: str, set_name: str = DEFAULT_SET, n: int = 10) -> DataFrame:
+    """The ``n`` distinct rows nearest each final Euclidean centroid, nearest first."""
+    labelled = assign.assign(_vectors(spark, base_dir), _final(spark, base_dir, "euclidean", set_name), "euclidean",
+                             keep=["point_id", "ingested_at", "features"])
+    order = [("distance", "ascending"), ("point_id", "ascending"), ("ingested_at", "ascending")]
+    top = top_distinct(labelled, ["point_id", "ingested_at"], order, n, group="cluster_id")
+    return top.select("cluster_id", "rank_no", "point_id", "ingested_at", "features", "distance")
+
+
+def position_influence(spark: SparkSession, base_dir: str, set_name: str = DEFAULT_SET) -> DataFrame:
+    """How much of the final Euclidean cost each named position makes up, and how far the clusters explain it."""
+    ws = workspace(spark, base_dir)
+    found = assigned_moments(ws.scan(), _final(spark, base_dir, "euclidean", set_name), "euclidean")
+    total = float(found.cost.sum())
+    spread = found.squared_deviations()
+    rows = [(i, float(c), float(c / total) if total else None, float(c / s) if s else None)
+            for i, (c, s) in enumerate(zip(found.cost, spread))]
+    shares = spark.createDataFrame(rows, "dim int, cost double, cost_share double, unexplained double")
+    return shares.join(ws.table(VOCAB), "dim", "left").select("dim", "term", "cost", "cost_share", "unexplained")
+
+
 def _labels(spark, base_dir, set_name=DEFAULT_SET, keep=("point_id",)):
     model = _final(spark, base_dir, "euclidean", set_name)
     return assign.assign(_vectors(spark, base_dir), model, "euclidean", keep=list(keep), include_unassigned=True)
@@ -202,14 +243,8 @@ def incremental_label_new_points(spark: SparkSession, base_dir: str,
     Rows whose (point_id, ingested_at) are already in the table are not
     appended again, so rerunning for the same cut-off adds nothing.
     """
-    from ..operators.model import Centroids
     ws = workspace(spark, base_dir)
-    cents = saved_centroids(ws.table(RUN_FILES)).where(F.col("run_name") == saved_run)
-    last = cents.where("complete").agg(F.max("iteration")).collect()[0][0]
-    if last is None:
-        raise ValueError(f"saved run {saved_run!r} has no iteration with a cost line")
-    model = Centroids.from_rows((r["cluster_id"], r["centroid"]) for r in
-                                cents.where(F.col("iteration") == last).collect())
+    model = saved_model(ws.table(RUN_FILES), saved_run)
     new = ws.table(VECTORS).where(F.col("ingested_at") >= F.lit(cutoff))
     labels = assign.assign(new, model, "euclidean", keep=["point_id", "ingested_at"], include_unassigned=True)
     path = labels_path or f"{work_dir(spark)}/labels"

@@ -18,6 +18,7 @@ from ..functions.javafmt import centroid_line, cost_line
 from ..functions.numbers import STATUS_BLANK, STATUS_OK, with_parsed
 from ..operators import aggregate
 from ..operators.assign import split_assignable
+from ..operators.model import Centroids
 from ..plans.fit import DEFAULT_ITERATIONS, fit
 from ..session import path_exists, release, stage, work_dir
 from ..sinks.text import read_run_text, write_lines, write_run
@@ -167,6 +168,15 @@ def saved_centroids(run_files: DataFrame) -> DataFrame:
                     F.coalesce(F.col("has_cost"), F.lit(False)).alias("complete")))
 
 
+def saved_model(run_files: DataFrame, run_name: str) -> Centroids:
+    """The centroids that ``run_name`` saved at its highest iteration with a cost line."""
+    cents = saved_centroids(run_files).where(F.col("run_name") == run_name)
+    last = cents.where("complete").agg(F.max("iteration")).collect()[0][0]
+    if last is None:
+        raise ValueError(f"saved run {run_name!r} has no iteration with a cost line")
+    return Centroids.from_df(cents.where(F.col("iteration") == last))
+
+
 def read_saved_centroids(spark: SparkSession, base_dir: str) -> DataFrame:
     """All saved centroid files of earlier runs as typed centroid history."""
     return saved_centroids(_run_files(spark, base_dir))

@@ -65,7 +65,7 @@ def test_loads_go_on_after_broken_writes(spark, scratch):
     rows = spark.createDataFrame([(1, "s", [1.0], dt.datetime(2026, 1, 1), dt.datetime(2026, 1, 2))],
                                  "point_id long, source string, features array<double>, event_time timestamp, ingested_at timestamp")
     quality.upsert_points(spark, f"{scratch}/table", rows)
-    os.makedirs(f"{scratch}/table/version=2/_temporary")
+    os.makedirs(f"{scratch}/table/load=1/_temporary")
     assert quality.upsert_points(spark, f"{scratch}/table", rows).count() == 1
 
 

@@ -99,11 +99,11 @@ def test_per_source_runs_equal_runs_on_each_source(spark, sf001):
 def test_merge_law_any_batches_any_order(spark, sf001, scratch):
     vec = clustering.workspace(spark, sf001).table("vectors")
     a, b, c = vec.randomSplit([0.3, 0.3, 0.4], seed=3)
-    quality.upsert_points(spark, f"{scratch}/t1", vec)
+    whole = quality.upsert_points(spark, f"{scratch}/t1", vec)
     for batch in (c, a, b, a):
         last = quality.upsert_points(spark, f"{scratch}/t2", batch)
     cols = quality.VECTOR_COLUMNS
-    one = [tuple(r) for r in spark.read.parquet(f"{scratch}/t1/version=1").select(*cols).collect()]
+    one = [tuple(r) for r in whole.select(*cols).collect()]
     assert_same_rows([tuple(r) for r in last.select(*cols).collect()], one)
 
 
