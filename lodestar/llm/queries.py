@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .byte_bpe import round_trips
 from .common import read
 from .exact_dedup import exact_duplicates
 from .lm_scoring import score_texts
@@ -95,3 +96,8 @@ def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
     """Secrets in every document."""
     return find_secrets(read(spark, base_dir, "documents"))
+
+
+def encoded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Digests of every document's ids and of the text that they decode to."""
+    return round_trips(read(spark, base_dir, "documents"), tokenizer_file("byte_bpe_50k.json").decode())
