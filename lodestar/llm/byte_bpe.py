@@ -48,7 +48,7 @@ class MergeList:
 
     def __init__(self, size: dict[int, int], merges: list[tuple[int, int, int]]):
         """``size`` holds the bytes of every id, ``merges`` the (left, right, merged) ids, first to last."""
-        self.size = size
+        self.size, self.longest = size, max(size.values())
         self.rank = {(left, right): (i, merged) for i, (left, right, merged) in enumerate(merges)}
         self.lookahead = self._lookahead(merges)
 
@@ -117,7 +117,7 @@ class MergeStream:
 
     def __init__(self, merges: MergeList):
         self.merges, self.open = merges, []
-        self.window = max(merges.lookahead, LONG)
+        self.window = max(merges.lookahead, LONG, merges.longest)
 
     def feed(self, ids: list[int]) -> list[int]:
         """Take further symbols; returns the tokens that no later symbol can change."""

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .byte_bpe import round_trips
+from .collocations import collocations
 from .common import read
 from .exact_dedup import exact_duplicates
 from .lm_scoring import score_texts
@@ -101,3 +102,8 @@ def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Digests of every document's ids and of the text that they decode to."""
     return round_trips(read(spark, base_dir, "documents"), tokenizer_file("byte_bpe_50k.json").decode())
+
+
+def document_phrases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 2000 most telling phrases of two and three words in each language."""
+    return collocations(read(spark, base_dir, "documents"))

@@ -70,7 +70,7 @@ def test_no_later_symbol_changes_tokens_before_the_lookahead(case, data):
             break
         assert a == b
     stream = MergeStream(table)
-    stream.window = data.draw(st.integers(max(1, max(size.values())), 20))
+    stream.window = max(size.values()) + data.draw(st.integers(0, 20))
     parts = [ids[i:i + 7] for i in range(0, len(ids), 7)]
     assert [t for part in parts for t in stream.feed(part)] + stream.finish() == want
     assert len(stream.open) <= stream.window + table.lookahead + 7
