@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from .byte_bpe import round_trips
 from .collocations import collocations
+from ..streaming.jobs import read_stream
 from .common import read
 from .exact_dedup import exact_duplicates
+from .filter_audit import audit_filters
 from .lm_scoring import score_texts
 from .retrieval_packing import pack_documents
 from .secret_scan import find_secrets
@@ -107,3 +109,8 @@ def encoded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_phrases(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 2000 most telling phrases of two and three words in each language."""
     return collocations(read(spark, base_dir, "documents"))
+
+
+def filter_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What five filters remove from each source in every order, read as a stream of files."""
+    return audit_filters(spark, read_stream(spark, base_dir, "documents"), read(spark, base_dir, "labels"))
