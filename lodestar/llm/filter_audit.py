@@ -12,11 +12,13 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections import Counter
 from collections.abc import Iterator
 from itertools import permutations
 
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -28,6 +30,7 @@ FILTERS = "ABCDE"  # short, repetitive, capitals, marks, copy; a failed filter s
 COPY = 1 << FILTERS.index("E")
 LAST_ID = (1 << 63) - 1  # stands for a missing id, which is larger than all others
 HELD = 500_000  # rows that a task thins at a time
+GROUPS = 1 << 14  # groups of texts whose state is kept together; a fixed property of an audit's folder
 
 JUDGED = "id long, part string, mask int, text_key binary"
 CHANGES = "part string, mask int, good int, toxic int, n long"
@@ -57,7 +60,7 @@ def _judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows that can't be the first of their text, counted; of the others one per text, part and label.
 
-    The first go out under a key of the task's own and need no state, so
+    The counted ones go out in a group of the task's own and need no state, so
     however many copies a text has, few of its rows meet.
     """
 
@@ -65,9 +68,10 @@ def _thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         df = pa.Table.from_batches(rows).to_pandas()
         first = df.groupby("text_key")["id"].transform("min") == df["id"]
         kinds = ["part", "mask", "good", "toxic"]
-        firsts = df[first].groupby(["text_key", "id", *kinds], as_index=False).agg(n=("n", "sum"))
+        firsts = df[first].groupby(["group", "text_key", "id", *kinds], as_index=False).agg(n=("n", "sum"))
         copies = df[~first].groupby(kinds, as_index=False).agg(n=("n", "sum"))
-        copies = copies.assign(text_key=b"copies" + firsts["text_key"].iloc[0], id=LAST_ID, mask=copies["mask"] | COPY)
+        own = -1 - TaskContext.get().partitionId()
+        copies = copies.assign(group=own, text_key=b"", id=LAST_ID, mask=copies["mask"] | COPY)
         return pa.RecordBatch.from_pandas(pd.concat([firsts, copies])[names], schema, preserve_index=False)
 
     held, names, schema = [], [], None
@@ -81,50 +85,60 @@ def _thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield out(held)
 
 
-def _first_of_text(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Changes to the counters by new rows of one text.
+def _first_of_texts(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Changes to the counters by new rows of a group of texts.
 
-    The state is the smallest id so far with the kinds of its rows: usually one,
-    more only if an id repeats.
+    The state holds for each text the smallest id so far, with the kinds of its
+    rows: usually one, more only if an id repeats.
     """
-    rows = [r for df in frames for r in zip(*(df[c].tolist() for c in ("id", "part", "mask", "good", "toxic", "n")))]
-    if key[0].startswith(b"copies"):
-        yield pd.DataFrame([r[1:] for r in rows], columns=["part", "mask", "good", "toxic", "n"])
-        return
-    least, kinds = (state.get[0], [tuple(k) for k in zip(*state.get[1:])]) if state.exists else (LAST_ID, [])
-    smallest = min(least, *(r[0] for r in rows)) if kinds else min(r[0] for r in rows)
-    changes = []
-    if smallest < least:  # what was first is a copy after all
-        for part, mask, good, toxic, n in kinds:
-            changes += [(part, mask, good, toxic, -n), (part, mask | COPY, good, toxic, n)]
-        kinds = []
-    for row_id, part, mask, good, toxic, n in rows:
-        if row_id == smallest:
-            kinds.append((part, mask, good, toxic, n))
-            changes.append(kinds[-1])
-        else:
-            changes.append((part, mask | COPY, good, toxic, n))
-    state.update((smallest, *map(list, zip(*kinds))))
-    yield pd.DataFrame(changes, columns=["part", "mask", "good", "toxic", "n"])
-
-
-STATE = "id long, part array<string>, mask array<int>, good array<int>, toxic array<int>, n array<long>"
+    changes, first = Counter(), {}
+    if state.exists:
+        for text, row_id, *kind, n in zip(*state.get):
+            first.setdefault(text, (row_id, []))[1].append((kind, n))
+    for df in frames:
+        for text, row_id, *kind, n in zip(*(df[c].tolist() for c in ("text_key", "id", "part", "mask", "good", "toxic", "n"))):
+            part, mask, good, toxic = kind
+            least, kinds = first.get(text, (None, []))
+            if key[0] < 0:  # counted copies
+                changes[part, mask, good, toxic] += n
+            elif least is not None and row_id > least:
+                changes[part, mask | COPY, good, toxic] += n
+            else:
+                if row_id != least:  # what was first is a copy after all
+                    for (old_part, old_mask, *labels), old_n in kinds:
+                        changes[old_part, old_mask, *labels] -= old_n
+                        changes[old_part, old_mask | COPY, *labels] += old_n
+                    first[text] = row_id, []
+                first[text][1].append((kind, n))
+                changes[part, mask, good, toxic] += n
+    if first:
+        rows = [(text, row_id, *kind, n) for text, (row_id, kinds) in first.items() for kind, n in kinds]
+        state.update(tuple(map(list, zip(*rows))))
+    yield pd.DataFrame([(*kind, n) for kind, n in changes.items() if n], columns=["part", "mask", "good", "toxic", "n"])
+
+
+STATE = ("text_key array<binary>, id array<long>, part array<string>, mask array<int>, good array<int>, toxic array<int>, "
+         "n array<long>")
 
 
 def counter_changes(stream: DataFrame, labels: DataFrame, text: str = "text", part: str = "source",
-                    id_column: str = "doc_id") -> DataFrame:
-    """The stream of changes (part, mask, good, toxic, n) that the rows of ``stream`` make to the counters."""
+                    id_column: str = "doc_id", groups: int = GROUPS) -> DataFrame:
+    """The stream of changes (part, mask, good, toxic, n) that the rows of ``stream`` make to the counters.
+
+    State is kept by the text's SHA-256, the texts of one of ``groups`` together: about 100 bytes a text.
+    """
     rows = stream.select(F.coalesce(F.col(id_column), F.lit(LAST_ID)).alias("id"), F.coalesce(part, F.lit("")).alias("part"),
                          F.coalesce(text, F.lit("")).alias("text"))
     known = labels.groupBy(F.col("doc_id").alias("id")).agg(F.max((F.col("quality") == 1).cast("int")).alias("good"),
                                                             F.max((F.col("toxic") == 1).cast("int")).alias("toxic"))
     none = F.lit(0)
+    group = F.conv(F.substring(F.hex("text_key"), 1, 15), 16, 10).cast("long") % groups
     labelled = map_arrow(rows, _judged, JUDGED).join(known, "id", "left").select(
-        "text_key", "id", "part", "mask", F.coalesce("good", none).alias("good"), F.coalesce("toxic", none).alias("toxic"),
+        group.alias("group"), "text_key", "id", "part", "mask", F.coalesce("good", none).alias("good"), F.coalesce("toxic", none).alias("toxic"),
         F.lit(1).cast("long").alias("n"))
     thinned = map_arrow(labelled, _thinned, labelled.schema)
-    return thinned.groupBy("text_key").applyInPandasWithState(
-        _first_of_text, CHANGES, STATE, "append", GroupStateTimeout.NoTimeout)
+    return thinned.groupBy("group").applyInPandasWithState(
+        _first_of_texts, CHANGES, STATE, "append", GroupStateTimeout.NoTimeout)
 
 
 def filter_orders(counters: DataFrame) -> DataFrame:
@@ -153,18 +167,18 @@ def filter_orders(counters: DataFrame) -> DataFrame:
         "part", "filter_order", "step", "kept", "removed", "redundant", "unique_fails", "good_lost", "toxic_lost", "shapley")
 
 
-def audit_filters(spark: SparkSession, stream: DataFrame, labels: DataFrame, root: str | None = None, **columns: str) -> DataFrame:
+def audit_filters(spark: SparkSession, stream: DataFrame, labels: DataFrame, root: str | None = None, **options) -> DataFrame:
     """Read what ``stream`` has to offer now and return the audit of all that was read so far.
 
     One row per part (value of ``source``; null counts as the empty string),
     order of the five filters and step, with zeros where nothing happens.
     ``root`` is a folder of the audit's own on shared storage: a later call with it reads only new files, and
-    one that broke off goes on where it stopped.  Null texts count as empty.
+    one that broke off goes on where it stopped.  ``options`` are those of ``counter_changes``.  Null texts count as empty.
     Rows that repeat an id are no copies of each other; a missing id is larger than all others.  An empty
     table gives an empty result.
     """
     root = root or work_dir(spark)
-    query = counter_changes(stream, labels, **columns).writeStream.format("parquet").outputMode("append").option(
+    query = counter_changes(stream, labels, **options).writeStream.format("parquet").outputMode("append").option(
         "path", f"{root}/changes").option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start()
     query.awaitTermination()
     changes = spark.read.schema(CHANGES).parquet(f"{root}/changes")

@@ -63,7 +63,7 @@ def test_every_order_over_files_that_bring_smaller_ids_later(spark, scratch, row
         os.utime(next(f.path for f in os.scandir(f"{scratch}/in/{i}") if f.name.endswith(".parquet")), (1000 + i, 1000 + i))
     stream = stream_of(spark, f"{scratch}/in/*")
     known = spark.createDataFrame(labels, LABELS)
-    got = audit_filters(spark, stream, known, f"{scratch}/audit")
+    got = audit_filters(spark, stream, known, f"{scratch}/audit", groups=5)
     want = by_definition(rows, labels)
     assert sorted(map(tuple, got.collect())) == want and len(want) == 4 * 600
     taken_back = spark.read.parquet(f"{scratch}/audit/changes").filter("n < 0").count()
@@ -71,7 +71,7 @@ def test_every_order_over_files_that_bring_smaller_ids_later(spark, scratch, row
 
     more = [(-5, rows[3][1], "t", "", "", "", ""), (500, None, "new", "", "", "", "")]
     spark.createDataFrame(more, SCHEMA).write.parquet(f"{scratch}/in/9")
-    again = audit_filters(spark, stream_of(spark, f"{scratch}/in/*"), known, f"{scratch}/audit")
+    again = audit_filters(spark, stream_of(spark, f"{scratch}/in/*"), known, f"{scratch}/audit", groups=5)
     assert sorted(map(tuple, again.collect())) == by_definition(rows + more, labels)
 
 
