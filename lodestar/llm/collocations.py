@@ -23,7 +23,7 @@ from .common import map_arrow, slices, staged
 TABLE = 1 << 20  # words, and phrases of each length, that tasks know by number; others are counted by name
 TILE = 1 << 10  # numbers along the side of a tile
 FULL = 1 / 16  # pairs for each cell from which a tile counts as full
-SLICE_BYTES = 16_000_000  # text that a task counts at a time
+SLICE_BYTES = 4_000_000  # text that a task counts at a time
 
 RARE, UNKNOWN = -1, -2  # in place of a number: can't be part of a frequent phrase; may be, but has no number
 
