@@ -89,9 +89,9 @@ class Centroids:
         return cls.from_rows(list(enumerate(vectors)))
 
     @classmethod
-    def from_df(cls, df: DataFrame, id_col: str = "cluster_id", vec_col: str = "centroid",
-                limit: int = 100_000) -> "Centroids":
-        """Collect a small centroid DataFrame; refuses more than ``limit`` rows."""
+    def from_df(cls, df: DataFrame, id_col: str = "cluster_id", vec_col: str = "centroid") -> "Centroids":
+        """Collect a small centroid DataFrame; refuses more rows than models may have bytes for."""
+        limit = max_model_bytes(df.sparkSession) // 16  # an id and one number
         rows = df.select(id_col, vec_col).limit(limit + 1).collect()
         if len(rows) > limit:
             raise ValueError(f"more than {limit} centroids; not a model")

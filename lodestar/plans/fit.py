@@ -209,14 +209,21 @@ def fit_groups(points: DataFrame, group_col: str, seeds: Centroids, metric: str,
                iterations: int = DEFAULT_ITERATIONS, features: str = FEATURES) -> dict:
     """A separate run per value of ``group_col`` (null is its own group), all in one job per iteration.
 
-    Every group starts from the same seeds.  Groups where no point joins a
+    Every group starts from the same seeds.  Groups whose models don't fit into one
+    job together are run one lot after the other.  Groups where no point joins a
     cluster are left out.  Returns group value -> Run.
     """
     metric = normalize_metric(metric)
-    limit = max(1, max_model_bytes(points.sparkSession) // max(1, seeds.nbytes))
-    keys = [r[0] for r in points.select(group_col).distinct().limit(limit + 1).collect()]
-    if len(keys) > limit:
-        raise ValueError(f"more than {limit} groups: their models would exceed the model size bound")
+    keys = [r[0] for r in points.select(group_col).distinct().collect()]
+    lot = max(1, max_model_bytes(points.sparkSession) // max(1, seeds.nbytes))
+    runs = {}
+    for start in range(0, len(keys), lot):
+        runs |= _fit_lot(points, group_col, keys[start:start + lot], seeds, metric, iterations, features)
+    return runs
+
+
+def _fit_lot(points: DataFrame, group_col: str, keys: list, seeds: Centroids, metric: str, iterations: int,
+             features: str) -> dict:
     runs = {k: Run(metric, seeds) for k in keys}
     current = {k: seeds for k in keys}
     active = set(keys)

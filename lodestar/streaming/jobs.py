@@ -92,7 +92,8 @@ def hourly_counts(stream: DataFrame, model: Centroids, metric: str, sink: str, c
                   watermark: str | None, output_mode: str) -> None:
     """Count assigned rows per event-time hour and cluster; each batch's changed rows go to ``sink``."""
     labelled = assign.assign(stream, model, metric, keep=["event_time"]).where(F.col("event_time").isNotNull())
-    zone_free = isinstance(labelled.schema["event_time"].dataType, TimestampNTZType)
+    # Zone-free times fall in windows as they stand; only a watermark needs instants.
+    zone_free = bool(watermark) and isinstance(labelled.schema["event_time"].dataType, TimestampNTZType)
     tz = stream.sparkSession.conf.get("spark.sql.session.timeZone")
     if zone_free:
         # Watermarks need an instant: read the stored wall clock as UTC, so hours
