@@ -23,6 +23,7 @@ from .common import map_arrow, slices, staged
 TABLE = 1 << 20  # words, and phrases of each length, that tasks know by number; others are counted by name
 TILE = 1 << 10  # numbers along the side of a tile
 FULL = 1 / 16  # pairs for each cell from which a tile counts as full
+PARTS = 64  # parts of a language whose phrases are ranked apart
 SLICE_BYTES = 4_000_000  # text that a task counts at a time
 
 RARE, UNKNOWN = -1, -2  # in place of a number: can't be part of a frequent phrase; may be, but has no number
@@ -234,7 +235,10 @@ def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", longes
     longer = inside.groupBy("lang", "phrase").agg(F.max("a").alias("longer"))
     kept = best.join(longer, ["lang", "phrase"], "left").filter("longer is null or 100 * longer < 50 * a")
 
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase"))
-    ranked = kept.withColumn("rank", rank).filter(F.col("rank") <= top)
+    # The best of each of many parts of a language come first, so that no task ranks a whole language.
+    ranked = kept.withColumn("part", F.pmod(F.xxhash64("phrase"), F.lit(PARTS)))
+    for by in (["lang", "part"], ["lang"]):
+        rank = F.row_number().over(Window.partitionBy(*by).orderBy(F.desc("cut.score"), F.desc("a"), "phrase"))
+        ranked = ranked.withColumn("rank", rank).filter(F.col("rank") <= top)
     return ranked.join(F.broadcast(totals) if totals.count() <= 10_000 else totals, "lang").select(
         "lang", F.col("rank").cast("long"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
