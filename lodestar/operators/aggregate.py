@@ -79,7 +79,7 @@ def _partials(points: DataFrame, models, metric, features: str, group_col: str |
     return points.select(*cols).mapInArrow(run, kernel.STEP_SCHEMA)
 
 
-def _combine(partials: DataFrame, d: int) -> DataFrame:
+def combine_totals(partials: DataFrame, d: int) -> DataFrame:
     """(model, cluster_id, n, cost, sums) totals from the partial rows of each task.
 
     The rows of a cluster meet in one partition and are added as they arrive,
@@ -97,7 +97,7 @@ def _combine(partials: DataFrame, d: int) -> DataFrame:
 
 def _collect_totals(points: DataFrame, models, metric, features, group_col=None, group_keys=None) -> list:
     """The totals of one pass: k + 1 rows a model at most."""
-    return _combine(_partials(points, models, metric, features, group_col, group_keys), models[0].d).collect()
+    return combine_totals(_partials(points, models, metric, features, group_col, group_keys), models[0].d).collect()
 
 
 @dataclass
@@ -179,7 +179,7 @@ def lloyd_step(points: DataFrame, model: Centroids, metric: str, features: str =
     column sums to the model's total cost.  Lazy: nothing runs until used.
     """
     model = as_model(model)
-    combined = _combine(_partials(points, [model], metric, features, None, None), model.d)
+    combined = combine_totals(_partials(points, [model], metric, features, None, None), model.d)
     return (combined.where(F.col("cluster_id").isNotNull())
             .select("cluster_id",
                     F.transform("sums", lambda s: s / F.col("n")).alias("centroid"),
@@ -194,7 +194,7 @@ def update_centroids(points: DataFrame, model: Centroids, metric: str, features:
 def cost(points: DataFrame, model: Centroids, metric: str, features: str = FEATURES) -> DataFrame:
     """One row: cost (sum of point costs), assigned and left_out point counts."""
     model = as_model(model)
-    combined = _combine(_partials(points, [model], metric, features, None, None), model.d)
+    combined = combine_totals(_partials(points, [model], metric, features, None, None), model.d)
     return combined.agg(
         F.coalesce(F.sum(F.when(F.col("cluster_id").isNotNull(), F.col("cost"))), F.lit(0.0)).alias("cost"),
         F.coalesce(F.sum(F.when(F.col("cluster_id").isNotNull(), F.col("n"))), F.lit(0)).cast("long").alias("assigned"),
