@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 from math import inf, log10
 
 import pyarrow as pa
@@ -30,10 +32,11 @@ ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]+")
 HEX_RUN = re.compile(r"[0-9a-f]{24,}")
 
 # A credential word that a value follows, with a few words or marks between at most.  Only the word itself is
-# used up: what follows may be another credential word, as in "login password is".
+# used up: what follows may be another credential word, as in "login password is".  The word may be the last part of a
+# name, as in DB_PASSWORD, and stand in the plural.
 CONTEXT = re.compile(
-    r"""\b(?:password|passwd|passphrase|passcode|pwd|credentials?|secret|token|api[ _-]?key|private[ _-]?key|login|bearer)\b"""
-    r"""(?=["']?\s{0,3}(?:is|was|are|to|:=|=>|[:=])?\s{0,3}["'(<]?([^\s"'<>()]{8}))""", re.ASCII | re.IGNORECASE)
+    r"""(?<![A-Za-z0-9])(?:password|passwd|passphrase|passcode|pwd|credential|secret|token|api[ _-]?key|private[ _-]?key|login|bearer)s?\b"""
+    r"""(?=["']?\s{0,3}(?:(?:is|was|are|to)\b|:=|=>|[:=])?\s{0,3}["'(<]?([^\s"'<>()]))""", re.ASCII | re.IGNORECASE)
 VALUE = re.compile(r"""[^\s"'<>()]+""", re.ASCII)
 CONTEXT_HINTS = (*HINTS, "passphrase", "passcode", "pwd", "credential", "api", "private", "login", "bearer")
 MIN_GUESSES = 10.0  # power of ten from which a value counts as secret
@@ -49,8 +52,8 @@ COMMON = ("password qwerty dragon monkey letmein football iloveyou admin welcome
           "access freedom whatever computer internet server example token key value passphrase passcode credential credentials "
           "bearer private").split()
 KEY_ROWS = ("1234567890-=", "qwertyuiop[]", "asdfghjkl;'", "zxcvbnm,./", "abcdefghijklmnopqrstuvwxyz")
-DATE = re.compile(r"(?:19|20)\d\d(?:[-/._]?(?:0[1-9]|1[0-2])[-/._]?(?:0[1-9]|[12]\d|3[01]))?"
-                  r"|(?:0[1-9]|[12]\d|3[01])[-/._]?(?:0[1-9]|1[0-2])[-/._]?(?:(?:19|20)?\d\d)")
+YEAR, MONTH, DAY, MARK = r"(?:19|20)\d\d", r"(?:0[1-9]|1[0-2])", r"(?:0[1-9]|[12]\d|3[01])", "[-/._]?"
+DATES = [re.compile(MARK.join(parts)) for parts in ([YEAR], [YEAR, MONTH, DAY], [DAY, MONTH, YEAR], [DAY, MONTH, r"\d\d"])]
 
 
 def _single(char: str) -> float:
@@ -90,8 +93,9 @@ def guess_cost(text: str, common: dict[str, int], enough: float = inf, begin: in
             if rank := common.get(lower[:size]):
                 word = near[:size]
                 reach(start + size, log10(rank + 1) + (0 if word == lower[:size] else log10(2 if word.istitle() or word.isupper() else 2 ** size)))
-        if date := DATE.match(text, start, stop):
-            reach(date.end(), log10(365 * 120) if date.end() - start > 4 else log10(120))
+        for form in DATES if text[start].isdigit() else ():
+            if date := form.match(text, start, stop):
+                reach(date.end(), log10(365 * 120) if date.end() - start > 4 else log10(120))
         if start <= run + reach_back:  # later ones cost no less than the run from its start
             for end in range(start + 2, run_end + 1):
                 reach(end, single + log10(end - start))
@@ -141,14 +145,16 @@ class SecretScanner:
         base = self.known_forms(text, lower)
         added = {}  # start by end: of values that end together the innermost stays
         if any(h in lower for h in CONTEXT_HINTS):
+            starts = sorted(s for _, s, _ in base)
+            furthest = [0, *accumulate((e for _, _, e in sorted(base, key=lambda x: x[1])), max)]  # end of the first n spans
             for start, end in named_values(text):
-                if not any(s <= start and end <= e for _, s, e in base) and self.is_secret(text, start, end):
+                if end > furthest[bisect_right(starts, start)] and self.is_secret(text, start, end):
                     added[end] = start
         return base, [(GUESSED, start, end) for end, start in added.items()]
 
     def is_secret(self, text: str, start: int, end: int) -> bool:
         """Whether ``text[start:end]`` takes many guesses."""
-        return end - start >= 8 and guess_cost(text, self.common, self.min_guesses, start, end) >= self.min_guesses
+        return guess_cost(text, self.common, self.min_guesses, start, end) >= self.min_guesses
 
 
 def word_ranks(docs: DataFrame, text: str) -> dict[str, int]:
@@ -199,9 +205,8 @@ def find_secrets(docs: DataFrame, text: str = "text", id_column: str = "doc_id")
     """``doc_id``, ``n_assign``, ``n_access``, ``n_hex``, ``n_guessed``, ``base_sha256`` and ``spans`` of every row.
 
     ``spans`` lists all spans and ``base_sha256`` is the digest of the same list of
-    those of known form.  Null and empty texts have none.
+    those of known form.  Null and empty texts have none; equal rows get equal results.
     """
-
     ranks = docs.sparkSession.sparkContext.broadcast(word_ranks(docs, text))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
