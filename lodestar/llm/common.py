@@ -44,6 +44,14 @@ def slices(batches: Iterator[pa.RecordBatch], text: int, max_bytes: int = 4_000_
             start = end
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until ``df`` has no such column."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def row_number_of(column: str | None) -> Column:
     """``column``, or a number for each row that holds for one read of its table only."""
     return F.col(column) if column else F.monotonically_increasing_id()

@@ -16,7 +16,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     of rounds grows with the logarithm of the longest chain, the links never
     grow in number, and each round is written to shared storage.
     """
-    current, before = links.filter("a <> b"), None
+    current, before = staged(links.filter("a <> b")), None
     while True:
         current = staged(_star(_star(current, larger=True), larger=False).distinct())
         now = current.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b")), F.bit_xor(F.xxhash64("b", "a"))).first()

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .common import row_number_of, staged
+from .common import row_number_of, small_or_shuffled, staged
 
 BLOCK_BYTES = 4096
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -90,11 +90,11 @@ def exact_duplicates(docs: DataFrame, text: str = "text", id_column: str = "doc_
     """
     named = staged(name_documents(docs, text, id_column, row_column))
     copied = named.filter("name is not null")
-    groups = copied.groupBy("level", "name").agg(
-        F.max(F.struct("doc_id", "row")).alias("keep"), F.count(F.lit(1)).alias("group_size"))
+    groups = staged(copied.groupBy("level", "name").agg(
+        F.max(F.struct("doc_id", "row")).alias("keep"), F.count(F.lit(1)).alias("group_size")))
     columns = ["doc_id", "keep_id", "group_size", "kept", "text_sha256", "row"]
     alone = named.filter("name is null").withColumns(
         {"keep_id": F.col("doc_id"), "group_size": F.lit(1).cast("long"), "kept": F.lit(True)})
-    return copied.join(groups, ["level", "name"]).withColumns(
+    return copied.join(small_or_shuffled(groups), ["level", "name"]).withColumns(
         {"keep_id": F.col("keep.doc_id"), "kept": F.col("keep.row") == F.col("row")}
     ).select(columns).unionByName(alone.select(columns))

@@ -54,7 +54,7 @@ def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Words that a mix of weighted sources takes of every document."""
-    mix = mix_sources(read(spark, base_dir, "documents"))
+    mix = mix_sources(read(spark, base_dir, "documents").select("doc_id", "text", "source"))
     return mix.select("doc_id", "mix.size", "mix.source_size", "mix.target", "mix.taken", "mix.copies")
 
 

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .common import small_or_shuffled, staged
+from .common import small_or_shuffled, staged, unused_name
 
 WEIGHTS = (5, 2, 1)
 MAX_EPOCHS = 3
@@ -80,10 +80,10 @@ def _cuts(rows: DataFrame, sizes: DataFrame, range_bits: int) -> DataFrame:
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_epochs: int = MAX_EPOCHS,
-                text: str = "text", source: str = "source", id_column: str = "doc_id") -> DataFrame:
+                text: str = "text", source: str = "source", id_column: str = "doc_id", result: str = "mix") -> DataFrame:
     """``docs`` with what the mix takes of each row.
 
-    Adds the struct ``mix``: ``size`` (words), ``source_size``, ``target`` (words
+    Adds the struct ``result``, which must not be a column of ``docs``: ``size`` (words), ``source_size``, ``target`` (words
     its source gives), ``copies`` (times the whole row is taken), ``part`` (words
     taken once more from its start) and ``taken`` (all words taken).  Null texts
     have size 0 and a null source is a source of its own.  The choice depends on
@@ -96,16 +96,19 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_epochs:
     # As many ranges as documents in a range: both levels of the prefix sum stay far below the whole.
     range_bits = max(0, (rows.count().bit_length()) // 2)
     sizes = staged(source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), weights, max_epochs))
-    cuts = staged(_cuts(rows, sizes, range_bits).select(F.struct("*").alias("cut")))
-    sized = docs.withColumn("_size", size).withColumn("_key", F.xxhash64(F.lit("mix"), F.col(id_column), F.col("_size")))
-    joined = sized.join(small_or_shuffled(cuts), F.col(source).eqNullSafe(F.col("cut.source")))
-    whole = F.when(F.col("_key") < F.col("cut.cut"), 1).otherwise(0)
-    part = F.when(F.col("_key") == F.col("cut.cut"), F.least("_size", "cut.room")).otherwise(F.lit(0))
-    copies = (F.col("cut.epochs") + whole).cast("long")
+    own, cut_name = unused_name(docs, "own"), unused_name(docs, "cut")
+    cuts = staged(_cuts(rows, sizes, range_bits).select(F.struct("*").alias(cut_name)))
+    sized = docs.withColumn(own, F.struct(size.alias("size"))).withColumn(
+        own, F.struct(f"{own}.size", F.xxhash64(F.lit("mix"), F.col(id_column), F.col(own)["size"]).alias("key")))
+    own_size, own_key, cut = F.col(own)["size"], F.col(own)["key"], F.col(cut_name)
+    joined = sized.join(small_or_shuffled(cuts), F.col(source).eqNullSafe(cut["source"]))
+    whole = F.when(own_key < cut["cut"], 1).otherwise(0)
+    part = F.when(own_key == cut["cut"], F.least(own_size, cut["room"])).otherwise(F.lit(0))
+    copies = (cut["epochs"] + whole).cast("long")
     mix = F.struct(
-        F.col("_size").alias("size"), F.col("cut.source_size").alias("source_size"), F.col("cut.target").alias("target"),
-        copies.alias("copies"), part.cast("long").alias("part"), (copies * F.col("_size") + part).cast("long").alias("taken"))
-    return joined.withColumn("mix", mix).select(*[F.col(f"`{c}`") for c in docs.columns], "mix")
+        own_size.alias("size"), cut["source_size"].alias("source_size"), cut["target"].alias("target"),
+        copies.alias("copies"), part.cast("long").alias("part"), (copies * own_size + part).cast("long").alias("taken"))
+    return joined.select(*[F.col(f"`{c}`") for c in docs.columns], mix.alias(result))
 
 
 def mixed_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_epochs: int = MAX_EPOCHS,
@@ -114,7 +117,8 @@ def mixed_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_epo
 
     The document at which a source's budget ends goes in whole.
     """
-    mixed = mix_sources(docs, weights, max_epochs, text)
-    copies = F.col("mix.copies") + F.when(F.col("mix.part") > 0, 1).otherwise(0)
-    return mixed.withColumn("mix", F.explode(F.array_repeat(F.lit(0), copies.cast("int")))).select(
+    name = unused_name(docs, "mix")
+    mixed = mix_sources(docs, weights, max_epochs, text, result=name)
+    copies = F.col(name)["copies"] + F.when(F.col(name)["part"] > 0, 1).otherwise(0)
+    return mixed.withColumn(name, F.explode(F.array_repeat(F.lit(0), copies.cast("int")))).select(
         [F.col(f"`{c}`") for c in docs.columns])

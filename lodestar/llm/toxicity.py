@@ -27,7 +27,8 @@ SAMPLE_PER_CLASS = 2_000  # labelled documents of each class that the field lear
 SAMPLE_CHARS = 50_000  # longer documents aren't drawn for learning
 THRESHOLD = 0.3
 TRAINING_CHAINS = 4_000  # chains of the sample that set the weights, drawn evenly
-CHAIN = 128  # words that are tagged together
+CHAIN = 128  # words in a row; the messages of a long text are passed on from row to row
+SETTLED = 1e-4  # change of a message, in log odds, that isn't passed on any more
 BEGINNINGS = (1, 3, 4, 5, 6)
 REMEMBERED = 500_000
 words_of = re.compile(r"\w+").findall
@@ -58,31 +59,57 @@ class Tagger:
             self.known[word] = sum(self.weights.get(p, 0.0) for p in parts_of(word))
         return np.fromiter(map(self.known.__getitem__, words), dtype=np.float32, count=len(words))
 
-    def marginals(self, evidence: np.ndarray) -> np.ndarray:
-        """Probability that each word is toxic; rows of ``evidence`` are chains."""
-        forward, backward = self.passes(evidence)
+    def marginals(self, evidence: np.ndarray, goes_on: np.ndarray | None = None) -> np.ndarray:
+        """Probability that each word is toxic; ``evidence`` and ``goes_on`` as in ``passes``."""
+        forward, backward = self.passes(evidence, goes_on)
         return 1 / (1 + np.exp(-(forward + backward)))
 
-    def passes(self, evidence: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Log odds of toxic against clean at each word from what stands up to it, and from what follows."""
-        s = np.exp(self.steps)
+    def passes(self, evidence: np.ndarray, goes_on: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Log odds of toxic against clean at each word from what stands up to it, and from what follows.
+
+        Each row of ``evidence`` is a chain, or where ``goes_on`` is set the
+        continuation of the row before.  Rows are worked through side by side,
+        and again for as long as a neighbour changes the message they start from.
+        """
         by_time = np.ascontiguousarray(np.clip(evidence, -30, 30).T)
-        forward, backward = np.empty_like(by_time), np.zeros_like(by_time)
-        forward[0] = by_time[0]
-        for t in range(1, len(by_time)):
-            odds = np.exp(np.clip(forward[t - 1], -30, 30))
-            forward[t] = by_time[t] + np.log((odds * s[1, 1] + s[0, 1]) / (odds * s[1, 0] + s[0, 0]))
-        for t in range(len(by_time) - 2, -1, -1):
-            odds = np.exp(np.clip(by_time[t + 1] + backward[t + 1], -30, 30))
-            backward[t] = np.log((odds * s[1, 1] + s[1, 0]) / (odds * s[0, 1] + s[0, 0]))
+        after = None if goes_on is None else np.r_[goes_on[1:], False][::-1]
+        forward = self._messages(by_time, np.exp(self.steps), goes_on)
+        backward = self._messages(by_time[::-1, ::-1], np.exp(self.steps.T), after)[::-1, ::-1] - by_time
         return forward.T, backward.T
 
+    @staticmethod
+    def _messages(by_time: np.ndarray, s: np.ndarray, goes_on: np.ndarray | None) -> np.ndarray:
+        """Log odds at each place from what stands up to it; rows are places, columns the chains and their parts."""
+
+        def passed(odds: np.ndarray) -> np.ndarray:
+            odds = np.exp(np.clip(odds, -30, 30))
+            return np.log((odds * s[1, 1] + s[0, 1]) / (odds * s[1, 0] + s[0, 0]))
+
+        found, start = np.empty_like(by_time), np.zeros(by_time.shape[1], dtype=by_time.dtype)
+        todo = slice(None)
+        while True:
+            part, given = np.empty_like(by_time[:, todo]), by_time[:, todo]
+            part[0] = given[0] + start[todo]
+            for t in range(1, len(part)):
+                part[t] = given[t] + passed(part[t - 1])
+            found[:, todo] = part
+            if goes_on is None:
+                return found
+            now = np.where(goes_on, np.r_[0, passed(found[-1, :-1])], 0).astype(start.dtype)
+            todo = np.flatnonzero(np.abs(now - start) > SETTLED)
+            if not len(todo):
+                return found
+            start[todo] = now[todo]
+
     def tag(self, texts: list[str | None]) -> tuple[list[list[str]], list[np.ndarray]]:
         """The words of each text and their probabilities of being toxic."""
         words = [words_of(t or "") for t in texts]
         counts = np.array([len(w) for w in words], dtype=np.int64)
         evidence, places = chained(self.emissions([w for ws in words for w in ws]), counts)
-        return words, np.split(self.marginals(evidence).ravel()[places], np.cumsum(counts)[:-1])
+        rows = rows_of(counts)
+        goes_on = np.ones(len(evidence), dtype=bool)
+        goes_on[np.cumsum(rows) - rows] = False
+        return words, np.split(self.marginals(evidence, goes_on).ravel()[places], np.cumsum(counts)[:-1])
 
     def document_features(self, marginals: np.ndarray) -> np.ndarray:
         """Constant, number of toxic words and their share, as logarithms."""
@@ -93,12 +120,17 @@ class Tagger:
         return float(1 / (1 + np.exp(-self.document_features(marginals) @ self.scale)))
 
 
+def rows_of(counts: np.ndarray) -> np.ndarray:
+    """Rows that texts of so many words take, with a place left behind each."""
+    return counts // CHAIN + 1
+
+
 def chained(values: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Lay texts out in rows of ``CHAIN`` words, each text from a new row; also the place of every word.
 
-    Padding is surely clean, which ends a chain without a trace.
+    Padding is surely clean, so every text ends alike.
     """
-    rows = -(-counts // CHAIN)
+    rows = rows_of(counts)
     shift = (np.cumsum(rows) - rows) * CHAIN - (np.cumsum(counts) - counts)
     places = np.arange(len(values)) + np.repeat(shift, counts)
     laid = np.full(max(1, rows.sum()) * CHAIN, -30, dtype=np.float32)
@@ -206,11 +238,13 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", text: str = "t
     return train([r["text"] for r in rows], [r["y"] for r in rows], [totals[r["y"]] / drawn_of[r["y"]] for r in rows])
 
 
-def score_toxicity(docs: DataFrame, tagger: Tagger, threshold: float = THRESHOLD, text: str = "text") -> DataFrame:
-    """``docs`` with ``score`` (0 to 1), ``predicted`` (1 from ``threshold`` on) and ``spans`` added as struct ``toxicity``.
+def score_toxicity(docs: DataFrame, tagger: Tagger, threshold: float = THRESHOLD, text: str = "text",
+                   result: str = "toxicity") -> DataFrame:
+    """``docs`` with ``score`` (0 to 1), ``predicted`` (1 from ``threshold`` on) and ``spans`` added as struct ``result``.
 
     ``spans`` holds start and end (code points) of the words that are more likely
-    toxic than not.  Texts without words, null ones among them, get a score like any other.
+    toxic than not.  Texts without words, null ones among them, get a score like any other,
+    and so does each of several equal rows.  ``result`` must not be a column of ``docs``.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tagger)
     at = len(docs.columns)
@@ -234,4 +268,4 @@ def score_toxicity(docs: DataFrame, tagger: Tagger, threshold: float = THRESHOLD
     names = [f"c{i}" for i in range(at)] + ["toxicity"]
     fields = [f"c{i} {f.dataType.simpleString()}" for i, f in enumerate(docs.schema)]
     renamed = docs.toDF(*names[:at]).withColumn("text", F.col(f"c{docs.columns.index(text)}"))
-    return map_arrow(renamed, run, ", ".join([*fields, f"toxicity {kind}"])).toDF(*docs.columns, "toxicity")
+    return map_arrow(renamed, run, ", ".join([*fields, f"toxicity {kind}"])).toDF(*docs.columns, result)

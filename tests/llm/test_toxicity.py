@@ -2,6 +2,7 @@ import random
 from itertools import product
 
 import numpy as np
+from lodestar.llm import toxicity
 from lodestar.llm.toxicity import Tagger, fit, score_toxicity
 
 # Invented mild insults stand for toxic words.
@@ -19,6 +20,16 @@ def test_marginals_equal_enumeration():
         np.testing.assert_allclose(found, weights[1] / weights.sum(axis=0), rtol=1e-4)
 
 
+def test_long_texts_are_one_chain(monkeypatch):
+    rng = np.random.default_rng(4)
+    tagger = Tagger({f"w{i}$": float(rng.normal()) for i in range(50)}, np.array([[3.0, -3.0], [-3.0, 3.0]]))
+    texts = [" ".join(f"w{i}" for i in rng.integers(50, size=n)) for n in (0, 1, 128, 129, 700, 3000, 256)]
+    found = tagger.tag(texts)[1]
+    monkeypatch.setattr(toxicity, "CHAIN", 4000)
+    for short, whole in zip(found, tagger.tag(texts)[1]):
+        np.testing.assert_allclose(short, whole, atol=1e-3)
+
+
 def test_held_out_accuracy_and_spans(spark, make_docs):
     rng = random.Random(6)
     plain = ["".join(rng.choice("aeioulmnrst") for _ in range(rng.randrange(2, 8))) for _ in range(400)]
