@@ -55,14 +55,16 @@ def assign_stream(stream: DataFrame, model: Centroids, metric: str, sink: str, r
     """Assign streaming vectors to a fixed model; assigned rows to ``sink``, the rest to ``rejects``."""
 
     def handle(batch: DataFrame, batch_id: int):
-        labelled = assign.assign(batch, model, metric, keep=ROW_KEYS + ["event_time", "features"],
+        # Kept are the labels and why a row has none; the vectors would take many times as much.
+        marked = batch.withColumn("no_features", F.col("features").isNull())
+        labelled = assign.assign(marked, model, metric, keep=ROW_KEYS + ["event_time", "no_features"],
                                  include_unassigned=True)
         labelled.persist()
         try:
             labelled.where(F.col("cluster_id").isNotNull()).select(*ROW_KEYS, "event_time", "cluster_id", "distance") \
                 .write.mode("overwrite").parquet(_batch_path(sink, batch_id))
             labelled.where(F.col("cluster_id").isNull()).select(
-                *ROW_KEYS, F.when(F.col("features").isNull(), F.lit("null_features"))
+                *ROW_KEYS, F.when(F.col("no_features"), F.lit("null_features"))
                 .otherwise(F.lit("no_finite_distance")).alias("reason")) \
                 .write.mode("overwrite").parquet(_batch_path(rejects, batch_id))
         finally:

@@ -172,3 +172,11 @@ def test_stream_restart_is_exactly_once(spark, sf001, scratch):
     want = clustering.assign_euclidean(spark, sf001)
     assert 0 < first < want.count()
     assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
+
+
+def test_streams_keep_no_vectors_between_their_outputs(spark, sf0001, scratch, monkeypatch):
+    frame = type(spark.range(1))
+    kept, persist = [], frame.persist
+    monkeypatch.setattr(frame, "persist", lambda df, *a: kept.extend(df.columns) or persist(df, *a))
+    assert streaming.stream_assign_points(spark, sf0001, output_root=f"{scratch}/assigned").count()
+    assert not {"features", "line"} & set(kept)
