@@ -154,15 +154,12 @@ def ingest_stream(stream: DataFrame, width: int, points: str, quarantine: str, c
 
     def handle(batch: DataFrame, batch_id: int):
         classified = classify_lines(batch, width, keep=["file_name", "line_no"]).where(F.col("status") != "blank")
-        classified.persist()
-        try:
-            classified.where(F.col("status") == STATUS_OK).select("file_name", "line_no", "features") \
-                .write.mode("overwrite").parquet(_batch_path(points, batch_id))
-            classified.where(F.col("status") != STATUS_OK) \
-                .select("file_name", "line_no", "line", F.col("status").alias("reason")) \
-                .write.mode("overwrite").parquet(_batch_path(quarantine, batch_id))
-        finally:
-            classified.unpersist()
+        # The lines are parsed for each output: parsed vectors take far more room than their text.
+        classified.where(F.col("status") == STATUS_OK).select("file_name", "line_no", "features") \
+            .write.mode("overwrite").parquet(_batch_path(points, batch_id))
+        classified.where(F.col("status") != STATUS_OK) \
+            .select("file_name", "line_no", "line", F.col("status").alias("reason")) \
+            .write.mode("overwrite").parquet(_batch_path(quarantine, batch_id))
 
     _run_to_end(stream, handle, checkpoint)
 

@@ -179,4 +179,5 @@ def test_streams_keep_no_vectors_between_their_outputs(spark, sf0001, scratch, m
     kept, persist = [], frame.persist
     monkeypatch.setattr(frame, "persist", lambda df, *a: kept.extend(df.columns) or persist(df, *a))
     assert streaming.stream_assign_points(spark, sf0001, output_root=f"{scratch}/assigned").count()
+    assert streaming.stream_ingest_point_lines(spark, sf0001, output_root=f"{scratch}/lines").count()
     assert not {"features", "line"} & set(kept)
