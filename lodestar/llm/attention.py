@@ -66,22 +66,6 @@ class AttentionModel:
         ends = np.cumsum([w.size for w in self.p.values()])
         self.p = {k: part.reshape(w.shape).copy() for (k, w), part in zip(self.p.items(), np.split(weights, ends[:-1]))}
 
-    def _hidden(self, inputs: np.ndarray) -> tuple:
-        """The hidden layer at the scored places, and what the way back needs."""
-        p = self.p
-        x = p["ids"][inputs]
-        k, v = x @ p["key"], x @ p["value"]
-        own = np.ascontiguousarray(x[:, CONTEXT:])
-        q = own @ p["query"]
-        scores = q @ k.transpose(0, 2, 1) * np.float32(WIDTH**-0.5)
-        scores += (p["age"][_AGE] + _FUTURE)[CONTEXT:]
-        np.clip(scores, None, 60, out=scores)
-        np.exp(scores, out=scores)
-        weights = scores / scores.sum(axis=2, keepdims=True)
-        both = np.concatenate([own, weights @ v], axis=2)
-        hidden = np.maximum(both @ p["hidden"] + p["hidden_bias"], 0)
-        return hidden, (x, own, q, k, v, weights, both)
-
     def log_probabilities(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """Natural logarithm of the probability of each target."""
         p, found = self.p, np.empty(targets.shape, dtype=np.float32)
@@ -103,66 +87,87 @@ class AttentionModel:
     def _predict(self, hidden: np.ndarray, targets: np.ndarray, learn: bool = False) -> tuple:
         """Log probabilities; to learn, also the gradients of their negative sum."""
         p = self.p
-        group, member = targets // CLASSES, targets % CLASSES
-        every, ones = np.arange(len(targets)), np.ones(CLASSES, dtype=np.float32)
-        first = hidden @ p["classes"] + p["class_bias"]
-        np.clip(first, -60, 60, out=first)
-        odds = np.exp(first)
-        total = odds @ ones
-        result = first[every, group] - np.log(total)
-        grads, back = {}, None
-        if learn:
-            slope = odds / total[:, None]
-            slope[every, group] -= 1
-            grads = {"classes": hidden.T @ slope, "class_bias": slope.sum(axis=0),
-                     "members": np.zeros_like(p["members"]), "member_bias": np.zeros_like(p["member_bias"])}
-            back = slope @ p["classes"].T
-        order = np.argsort(group.astype(np.uint8), kind="stable")
-        ends = np.cumsum(np.bincount(group, minlength=CLASSES))
-        for c in range(CLASSES):
-            at = order[ends[c - 1] if c else 0:ends[c]]
-            if not len(at):
-                continue
-            near = hidden[at]
-            second = near @ p["members"][c] + p["member_bias"][c]
-            np.clip(second, -60, 60, out=second)
-            odds = np.exp(second)
-            total = odds @ ones
-            rows = np.arange(len(at))
-            result[at] += second[rows, member[at]] - np.log(total)
+        order = np.argsort((targets // CLASSES).astype(np.uint8), kind="stable")  # so that a class stands together
+        near, sorted_targets = hidden[order], targets[order]
+        group, member = sorted_targets // CLASSES, sorted_targets % CLASSES
+        ends = np.cumsum(np.bincount(group, minlength=CLASSES)).tolist()
+        parts = [(c, slice(start, end)) for c, (start, end) in enumerate(zip([0, *ends], ends)) if start < end]
+        second = np.empty((len(near), CLASSES), dtype=np.float32)
+        for c, at in parts:
+            np.matmul(near[at], p["members"][c], out=second[at])
+            second[at] += p["member_bias"][c]
+        first = near @ p["classes"]
+        first += p["class_bias"]
+        found, slopes, start = 0, [], np.arange(len(near)) * CLASSES
+        for odds, chosen in ((first, start + group), (second, start + member)):
+            np.clip(odds, -60, 60, out=odds)
+            found = found + odds.ravel()[chosen]
+            np.exp(odds, out=odds)
+            total = odds @ np.ones(CLASSES, dtype=np.float32)
+            found -= np.log(total)
             if learn:
-                slope = odds / total[:, None]
-                slope[rows, member[at]] -= 1
-                grads["members"][c], grads["member_bias"][c] = near.T @ slope, slope.sum(axis=0)
-                back[at] += slope @ p["members"][c].T
+                odds *= (1 / total)[:, None]
+                odds.ravel()[chosen] -= 1
+                slopes.append(odds)
+        result = np.empty_like(found)
+        result[order] = found
+        if not learn:
+            return result, {}, None
+        first, second = slopes
+        grads = {"classes": near.T @ first, "class_bias": first.sum(axis=0),
+                 "members": np.zeros_like(p["members"]), "member_bias": np.zeros_like(p["member_bias"])}
+        slope = first @ p["classes"].T
+        for c, at in parts:
+            np.matmul(near[at].T, second[at], out=grads["members"][c])
+            np.add.reduce(second[at], axis=0, out=grads["member_bias"][c])
+            slope[at] += second[at] @ p["members"][c].T
+        back = np.empty_like(slope)
+        back[order] = slope
         return result, grads, back
 
     def _gradients(self, inputs: np.ndarray, targets: np.ndarray) -> dict[str, np.ndarray]:
-        p, scale = self.p, np.float32(WIDTH**-0.5)
-        hidden, (x, own, q, k, v, weights, both) = self._hidden(inputs)
-        _, grads, back = self._predict(hidden.reshape(-1, HIDDEN), targets.ravel(), learn=True)
-        back = back.reshape(hidden.shape) * (hidden > 0)
-
-        def flat(a: np.ndarray) -> np.ndarray:
-            return a.reshape(-1, a.shape[-1])
-
-        grads["hidden"], grads["hidden_bias"] = flat(both).T @ flat(back), back.sum(axis=(0, 1))
-        to_both = back @ p["hidden"].T
-        to_own, mixed = to_both[:, :, :WIDTH].copy(), to_both[:, :, WIDTH:]
-        to_weights = mixed @ v.transpose(0, 2, 1)
-        to_scores = weights * (to_weights - (to_weights * weights).sum(axis=2, keepdims=True))
+        """Slopes of the targets' negative log probability, added up.
+
+        What depends on a single id is worked out once for each id.
+        """
+        p, scale, ids = self.p, np.float32(WIDTH**-0.5), self.p["ids"]
+        scored = inputs[:, CONTEXT:]
+        near, far = p["hidden"][:WIDTH], p["hidden"][WIDTH:]
+        q = (ids @ (p["query"] * scale))[scored]
+        read = (ids @ np.concatenate([p["key"], p["value"]], axis=1))[inputs]
+        k, v = read[:, :, :WIDTH], read[:, :, WIDTH:]
+        weights = q @ k.transpose(0, 2, 1)
+        weights += (p["age"][_AGE] + _FUTURE)[CONTEXT:]
+        np.minimum(weights, 60, out=weights)
+        np.exp(weights, out=weights)
+        share = 1 / (weights @ np.ones(WINDOW, dtype=np.float32))[:, :, None]
+        mixed = weights @ v
+        mixed *= share
+        hidden = (ids @ near + p["hidden_bias"])[scored]
+        hidden += (mixed.reshape(-1, WIDTH) @ far).reshape(hidden.shape)
+        np.maximum(hidden, 0, out=hidden)
+        hidden = hidden.reshape(-1, HIDDEN)
+        _, grads, back = self._predict(hidden, targets.ravel(), learn=True)
+        back *= hidden > 0
+
+        to_mixed = (back @ far.T).reshape(mixed.shape)
+        to_mixed *= share
+        to_scores = to_mixed @ v.transpose(0, 2, 1)
+        to_scores -= np.einsum("bij,bij->bi", to_mixed, mixed)[:, :, None]
+        to_scores *= weights
+        to_read = np.empty_like(read)
+        np.matmul(to_scores.transpose(0, 2, 1), q, out=to_read[:, :, :WIDTH])
+        np.matmul(weights.transpose(0, 2, 1), to_mixed, out=to_read[:, :, WIDTH:])
+        to_own = np.concatenate([(to_scores @ k).reshape(-1, WIDTH), back], axis=1)
+        x, to_read = ids[inputs], to_read.reshape(-1, 2 * WIDTH)
+        by_own, by_read = x[:, CONTEXT:].reshape(-1, WIDTH).T @ to_own, x.reshape(-1, WIDTH).T @ to_read
+        grads["query"], grads["key"], grads["value"] = by_own[:, :WIDTH] * scale, by_read[:, :WIDTH], by_read[:, WIDTH:]
+        grads["hidden"] = np.concatenate([by_own[:, WIDTH:], mixed.reshape(-1, WIDTH).T @ back])
+        grads["hidden_bias"] = np.ones(len(back), dtype=np.float32) @ back
         grads["age"] = np.bincount(_AGE[CONTEXT:].ravel(), to_scores.sum(axis=0).ravel(), WINDOW).astype(np.float32)
-        to_q, to_k = to_scores @ k * scale, to_scores.transpose(0, 2, 1) @ q * scale
-        to_v = weights.transpose(0, 2, 1) @ mixed
-        for name, source, slope in (("query", own, to_q), ("key", x, to_k), ("value", x, to_v)):
-            grads[name] = flat(source).T @ flat(slope)
-        to_own += to_q @ p["query"].T
-        to_x = to_k @ p["key"].T + to_v @ p["value"].T
-        to_x[:, CONTEXT:] += to_own
-        order = np.argsort(inputs.ravel(), kind="stable")
-        present, starts = np.unique(inputs.ravel()[order], return_index=True)
-        grads["ids"] = np.zeros_like(p["ids"])
-        grads["ids"][present] = np.add.reduceat(flat(to_x)[order], starts, axis=0)
+        to_x = (to_read @ np.concatenate([p["key"], p["value"]], axis=1).T).reshape(x.shape)
+        to_x[:, CONTEXT:] += (to_own @ np.concatenate([p["query"] * scale, near], axis=1).T).reshape(len(x), SCORED, WIDTH)
+        grads["ids"] = _sums_by_id(inputs, to_x.reshape(-1, WIDTH))
         return grads
 
     def train(self, inputs: np.ndarray, targets: np.ndarray, steps: int = 1500, rate: float = 4e-3) -> None:
@@ -173,6 +178,17 @@ class AttentionModel:
             trainer.learn(inputs[at], targets[at], rate * (1 - 0.95 * step / steps))
 
 
+def _sums_by_id(ids: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Sum of the ``rows`` of each id, one row for every id there is."""
+    ids = ids.ravel().astype(np.uint16)
+    order = np.argsort(ids, kind="stable")
+    counts = np.bincount(ids, minlength=CLASSES * CLASSES)
+    present = np.flatnonzero(counts)
+    sums = np.zeros((CLASSES * CLASSES, rows.shape[1]), dtype=rows.dtype)
+    sums[present] = np.add.reduceat(rows[order], (np.cumsum(counts) - counts)[present], axis=0)
+    return sums
+
+
 class Trainer:
     """Adam on the weights of a model."""
 
@@ -185,8 +201,16 @@ class Trainer:
         self.step += 1
         now = rate * min(1, self.step / 50)
         for name, gradient in self.model._gradients(inputs, targets).items():
-            gradient = gradient / targets.size
+            gradient *= np.float32(1 / targets.size)
+            gradient += np.float32(1e-15)  # far below any step, but processors are slow with numbers nearer to zero
             mean, square = self.mean[name], self.square[name]
-            mean += 0.1 * (gradient - mean)
-            square += 0.01 * (gradient**2 - square)
-            self.model.p[name] -= (now * (mean / (1 - 0.9**self.step)) / (np.sqrt(square / (1 - 0.99**self.step)) + 1e-8)).astype(np.float32)
+            mean *= 0.9
+            mean += 0.1 * gradient
+            gradient *= gradient
+            square *= 0.99
+            square += 0.01 * gradient
+            size = np.sqrt(square * (1 / (1 - 0.99**self.step)))
+            size += 1e-8
+            np.divide(mean, size, out=size)
+            size *= now / (1 - 0.9**self.step)
+            self.model.p[name] -= size

@@ -6,7 +6,7 @@ from math import log10
 import numpy as np
 import pytest
 from lodestar.llm import lm_scoring
-from lodestar.llm.attention import CONTEXT, SCORED, AttentionModel, windows
+from lodestar.llm.attention import CONTEXT, SCORED, AttentionModel, Trainer, windows
 from pyspark.sql import functions as F
 
 
@@ -35,6 +35,29 @@ def test_nothing_ahead_is_read():
     assert not np.allclose(a[20:], b[20:])
 
 
+def test_gradients_are_slopes_of_the_log_probability():
+    attention, rng = AttentionModel(), np.random.default_rng(3)
+    inputs, targets, _ = windows(rng.integers(2, 1000, 3 * SCORED), np.array([SCORED, 2 * SCORED]))
+    attention.load(attention.flat() + rng.standard_normal(attention.flat().size).astype(np.float32) * 0.05)
+    weights, gradients = attention.flat(), attention._gradients(inputs, targets)
+    for name in attention.p:
+        slope = np.concatenate([(gradients[k] * (k == name)).ravel() for k in attention.p])
+        size, losses = np.linalg.norm(slope), []
+        for step in (0.01, -0.01):
+            attention.load(weights + (step * slope / size).astype(np.float32))
+            losses.append(-attention.log_probabilities(inputs, targets).sum(dtype=float))
+        assert (losses[0] - losses[1]) / 0.02 == pytest.approx(size, rel=0.05, abs=0.05), name
+
+
+def test_learning_keeps_out_of_the_slow_range_of_numbers():
+    inputs, targets, _ = windows(np.tile([2, 3, 700], 16), np.array([SCORED]))
+    trainer = Trainer(AttentionModel())
+    for _ in range(300):
+        trainer.learn(inputs, targets, 1e-2)
+    kept = np.concatenate([a.ravel() for a in [*trainer.mean.values(), *trainer.square.values()]])
+    assert np.abs(kept[kept != 0]).min() >= np.finfo(np.float32).tiny
+
+
 def test_scores_beat_word_counts_on_held_out_texts(make_docs, model, monkeypatch):
     monkeypatch.setattr(lm_scoring, "FREQUENT", 20)  # so that most words take the join
     rng = random.Random(7)
