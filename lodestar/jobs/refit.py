@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.aggregate import StepResult, step_many
+from ..operators.blocks import pack
 from ..operators.model import EUCLIDEAN
 from ..plans.fit import DEFAULT_ITERATIONS, RunSpec, fit_many
 from ..session import work_dir
@@ -30,7 +31,7 @@ def monthly_refit(spark: SparkSession, base_dir: str, set_name: str = DEFAULT_SE
     ws = workspace(spark, base_dir)
     root = (output_root or work_dir(spark)).rstrip("/")
     month = F.trunc("ingested_at", "month").alias("month")
-    points = ws.stage_custom(("by_month", "features"), ws.table(VECTORS).select(month, "features"))
+    points = ws.stage_custom(("by_month", "features"), pack(ws.table(VECTORS).select(month, "features"), by="month"))
     months = [r["month"] for r in points.select("month").distinct().orderBy("month").collect()]
     model, rows = ws.seeds(set_name), []
     for month in months:
