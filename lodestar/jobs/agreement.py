@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import assign
+from ..operators.blocks import pack
 from ..plans.fit import DEFAULT_ITERATIONS
 from ..sources.seeds import DEFAULT_K
 from ..sources.tables import VECTORS
@@ -56,8 +57,9 @@ def run_agreement(spark: SparkSession, base_dir: str, sets=("close", "spread"),
     take part under either metric, stepped together.
     """
     ws = workspace(spark, base_dir)
-    key = ("valid", "features")
-    points = ws.stage_custom(key, valid_vectors(ws.table(VECTORS)).select("features"))
+    key = ("valid", "packed")
+    points = valid_vectors(ws.table(VECTORS)).select("features")
+    ws.stage_custom(key, pack(points))
     asked = [(m, s) for m in METRIC_ORDER for s in sorted(sets)]
     runs = ws.runs([(m, (s, DEFAULT_K), ws.seeds(s), iterations) for m, s in asked], points_key=key)
     labelled = assign.assign_many(points, [r.final for r in runs], [m for m, _ in asked])
