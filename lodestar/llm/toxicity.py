@@ -31,6 +31,7 @@ CHAIN = 128  # words in a row; the messages of a long text are passed on from ro
 SETTLED = 1e-4  # change of a message, in log odds, that isn't passed on any more
 BEGINNINGS = (1, 3, 4, 5, 6)
 REMEMBERED = 500_000
+TAGGED = 100  # texts of the sample tagged at a time
 words_of = re.compile(r"\w+").findall
 
 
@@ -163,7 +164,8 @@ def without_copies(documents: list[list[str]]) -> list[list[str]]:
 
 def train(texts: list[str], labels: list[int], weights: list[float], rounds: int = 40) -> Tagger:
     """Fit a tagger to labelled documents; ``weights`` say how many documents each stands for."""
-    words = [words_of(t) for t in texts]
+    once: dict[str, str] = {}  # equal words are kept once, or the sample takes many times its size
+    words = [[once.setdefault(w, w) for w in words_of(t)] for t in texts]
     telling = toxic_parts(*(without_copies([ws for ws, y in zip(words, labels) if y == k]) for k in (1, 0)))
     chains = [(ws[i:i + CHAIN], y) for ws, y in zip(words, labels) for i in range(0, len(ws), CHAIN)]
     every = max(1, len(chains) // TRAINING_CHAINS)
@@ -206,8 +208,9 @@ def train(texts: list[str], labels: list[int], weights: list[float], rounds: int
             values -= 0.3 * (moments[k] / (1 - 0.9**step)) / (np.sqrt(moments[k + 1] / (1 - 0.98**step)) + 1e-8)
 
     model.weights = {p: float(v) for p, v in zip(names, weights_now) if abs(v) > 0.05}
-    _, marginals = model.tag(texts)
-    x = np.array([model.document_features(m) for m in marginals]).reshape(-1, 3)
+    del words, chains, once
+    tagged = (model.tag(texts[i:i + TAGGED])[1] for i in range(0, len(texts), TAGGED))
+    x = np.array([model.document_features(m) for marginals in tagged for m in marginals]).reshape(-1, 3)
     y, w = np.array(labels, dtype=float), np.array(weights)
     for _ in range(30):  # Newton's method for a logistic score
         p = 1 / (1 + np.exp(-x @ model.scale))

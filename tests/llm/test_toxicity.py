@@ -57,3 +57,10 @@ def test_odd_rows(spark, odd_docs):
         assert scored.columns == [*odd_docs.columns, "toxicity"]
         assert scored.filter("toxicity.score between 0 and 1").count() == odd_docs.count()
     assert score_toxicity(odd_docs.limit(0), fit(odd_docs, none)).count() == 0
+
+
+def test_learning_tags_few_texts_at_a_time(monkeypatch):
+    sizes, tag = [], toxicity.Tagger.tag
+    monkeypatch.setattr(toxicity.Tagger, "tag", lambda self, texts: (sizes.append(len(texts)), tag(self, texts))[1])
+    toxicity.train(["fine words here"] * 250 + ["vile words here"] * 50, [0] * 250 + [1] * 50, [1.0] * 300)
+    assert sum(sizes) == 300 and max(sizes) <= 100
