@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from lodestar.operators import aggregate, medians
+from lodestar.operators.blocks import pack
 from lodestar.operators.kernel import distance_matrix, nearest
 from lodestar.operators.model import Centroids
 from lodestar.operators.sampling import estimate_costs
@@ -31,6 +32,20 @@ def test_medians_equal_numpy(spark, few):
             assert found.costs[cid] == pytest.approx(best[idx == c].sum())
 
 
+def test_edges_near_the_last_medians_need_one_count(spark, monkeypatch):
+    rng = np.random.default_rng(6)
+    X = np.stack([rng.standard_normal(5000), np.where(rng.random(5000) < 0.7, 0, rng.random(5000))], axis=1)
+    points, model = pack(table(spark, X, [None])), Centroids((0, 3), np.array([[-1.0, 0.0], [1.0, 0.0]]))
+    guess = medians.guess_edges(table(spark, X), 2)
+    found = medians.median_step(points, model, guess, few=50)
+    edges = medians.edges_near(guess, np.array(list(found.medians.values())) + 1e-4)
+    assert edges.shape == (2, 2, medians.EDGES) and (np.diff(edges) >= 0).all()
+    counted, count = [], medians._count
+    monkeypatch.setattr(medians, "_count", lambda *a: counted.append(1) or count(*a))
+    assert medians.median_step(points, model, edges, few=50) == found
+    assert len(counted) == 1
+
+
 def test_medians_of_few_equal_or_no_points(spark):
     model = Centroids((0,), np.zeros((1, 2)))
     for rows, want in [([[1.0, -2.0]], [1.0, -2.0]), ([[1.0, 5.0], [2.0, 5.0]], [1.5, 5.0]), ([[3.0, 0.0]] * 7, [3.0, 0.0])]:
