@@ -74,3 +74,11 @@ def test_blocks_between_the_same_centroids_join_as_a_whole(spread_points, monkey
     for batch in pack(spread_points).select("features", *COUNTS, BOUNDS).toArrow().to_batches():
         add_blocks(batch, [step], 4)
     assert 0 < sum(looked_at) < 12_000 / 4
+
+
+def test_careful_seeding_hands_back_no_vectors(spark, sf0001, monkeypatch):
+    from lodestar.jobs import variants
+    kept, assign = [], variants.assign.assign
+    monkeypatch.setattr(variants.assign, "assign", lambda *a, keep, **k: kept.append(keep) or assign(*a, keep=keep, **k))
+    rows = variants.kmeans_pp_fit(spark, sf0001, k=3, max_iterations=2).collect()
+    assert len(rows) == 3 and kept == [["row"]] * 2
