@@ -27,6 +27,7 @@ SAMPLE_PER_CLASS = 2_000  # labelled documents of each class that the field lear
 SAMPLE_CHARS = 50_000  # longer documents aren't drawn for learning
 THRESHOLD = 0.3
 TRAINING_CHAINS = 4_000  # chains of the sample that set the weights, drawn evenly
+COUNTED = 500  # chains whose steps between labels are counted at a time
 CHAIN = 128  # words in a row; the messages of a long text are passed on from row to row
 SETTLED = 1e-4  # change of a message, in log odds, that isn't passed on any more
 BEGINNINGS = (1, 3, 4, 5, 6)
@@ -188,6 +189,7 @@ def train(texts: list[str], labels: list[int], weights: list[float], rounds: int
     gold = chained(truth, counts)[0] == 1
     seen = chained(np.ones(len(tokens)), counts)[0] == 1
     both = seen[:, 1:] & seen[:, :-1]
+    del words, chains, once, parts, place, number  # much larger than the numbers that learning goes on with
     observed = np.array([[(both & (gold[:, :-1] == i) & (gold[:, 1:] == j)).sum() for j in (0, 1)] for i in (0, 1)])
     moments = [np.zeros(len(names)), np.zeros(len(names)), np.zeros((2, 2)), np.zeros((2, 2))]
     for step in range(1, rounds + 1) if len(tokens) else ():
@@ -197,10 +199,13 @@ def train(texts: list[str], labels: list[int], weights: list[float], rounds: int
         wrong = 1 / (1 + np.exp(-(forward + backward))) - gold
         by_word = np.bincount(tokens, wrong.ravel()[places], len(vocabulary))
         slope = np.bincount(features, by_word[owner], len(names)) + 0.01 * weights_now
-        after = np.clip(evidence + backward, -30, 30)[:, 1:]
-        before = np.clip(forward, -30, 30)[:, :-1]
-        joint = np.exp(np.stack([model.steps[i, j] + i * before + j * after for i in (0, 1) for j in (0, 1)]))
-        expected = ((joint / joint.sum(axis=0)) * both).sum(axis=(1, 2)).reshape(2, 2)
+        expected = np.zeros((2, 2))
+        for at in range(0, len(evidence), COUNTED):
+            part = slice(at, at + COUNTED)
+            after = np.clip(evidence[part] + backward[part], -30, 30)[:, 1:]
+            before = np.clip(forward[part], -30, 30)[:, :-1]
+            joint = np.exp(np.stack([model.steps[i, j] + i * before + j * after for i in (0, 1) for j in (0, 1)]))
+            expected += ((joint / joint.sum(axis=0)) * both[part]).sum(axis=(1, 2)).reshape(2, 2)
         turn = expected - observed + 0.1 * model.steps
         for values, gradient, k in ((weights_now, slope, 0), (model.steps, turn, 2)):  # Adam
             moments[k] = 0.9 * moments[k] + 0.1 * gradient
@@ -208,7 +213,6 @@ def train(texts: list[str], labels: list[int], weights: list[float], rounds: int
             values -= 0.3 * (moments[k] / (1 - 0.9**step)) / (np.sqrt(moments[k + 1] / (1 - 0.98**step)) + 1e-8)
 
     model.weights = {p: float(v) for p, v in zip(names, weights_now) if abs(v) > 0.05}
-    del words, chains, once
     tagged = (model.tag(texts[i:i + TAGGED])[1] for i in range(0, len(texts), TAGGED))
     x = np.array([model.document_features(m) for marginals in tagged for m in marginals]).reshape(-1, 3)
     y, w = np.array(labels, dtype=float), np.array(weights)

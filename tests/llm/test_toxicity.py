@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 from itertools import product
 
 import numpy as np
@@ -64,3 +65,14 @@ def test_learning_tags_few_texts_at_a_time(monkeypatch):
     monkeypatch.setattr(toxicity.Tagger, "tag", lambda self, texts: (sizes.append(len(texts)), tag(self, texts))[1])
     toxicity.train(["fine words here"] * 250 + ["vile words here"] * 50, [0] * 250 + [1] * 50, [1.0] * 300)
     assert sum(sizes) == 300 and max(sizes) <= 100
+
+
+def test_learning_takes_little_memory_beside_the_sample():
+    texts = ["fine words here " * 340] * 400 + ["vile words here " * 340] * 100
+    tracemalloc.start()
+    try:
+        toxicity.train(texts, [0] * 400 + [1] * 100, [1.0] * 500, rounds=2)
+        _, most = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert most < 80_000_000
