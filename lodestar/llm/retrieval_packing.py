@@ -14,11 +14,12 @@ import os
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain, filterfalse
+from itertools import filterfalse, pairwise
 from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,7 +45,7 @@ def id_type(tokenizer: str, end_id: int) -> str:
 
 def _letters(word: str) -> bool:
     """Whether ``word`` is of letters alone and stays so when the tokenizer normalises it."""
-    return word.lower().isalpha() and is_normalized("NFC", word)
+    return word.isalpha() if word.isascii() else word.lower().isalpha() and is_normalized("NFC", word)
 
 
 class WordEncoder:
@@ -65,30 +66,46 @@ class WordEncoder:
         self.last = np.zeros(max(vocabulary.values()) + 1, dtype=bool)  # ids that end a word
         self.last[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
-    def encode(self, texts: Iterable[str | None]) -> list[bytes]:
+    def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text and the end id, as little-endian numbers; null counts as empty."""
-        words = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        new = set(filterfalse(self.known.__contains__, chain.from_iterable(words)))
+        words = pc.split_pattern(pc.replace_substring(pa.array(texts, pa.large_string()).fill_null(""), "\n", " "), " ")
+        numbered = words.flatten().dictionary_encode()  # so that each word is looked up once
+        found = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
+        new = list(filterfalse(self.known.__contains__, found))
         if len(self.known) + len(new) > REMEMBERED:  # the words of these texts stay
-            self.known = {w: self.known[w] for w in set().union(*words, [""]) - new}
-        parted = {w: (w[:-1], w[-1]) for w in new if w[-1] in MARKS and _letters(w[:-1])}
-        self._learn({part for parts in parted.values() for part in parts} | (new - parted.keys()))
-        self.known.update((w, self.known[stem] + self.known[mark]) for w, (stem, mark) in parted.items())
-        return [b"".join(map(self.known.__getitem__, w)) + self.end for w in words]
-
-    def _learn(self, words: set[str]) -> None:
-        new = list(words - self.known.keys())
-        letters = list(filter(_letters, new))  # one pre-token each, so that they can be encoded end to end
+            self.known = {w: self.known[w] for w in {"", *found}.difference(new)}
+        self._learn(new)
+        ids = pa.array(list(map(self.known.__getitem__, found)), pa.large_binary()).take(numbered.indices)
+        _, places, raw = ids.buffers()
+        ends = np.frombuffer(places, dtype=np.int64)[words.offsets.to_numpy()].tolist()
+        raw = memoryview(raw or b"")
+        return [raw[start:end].tobytes() + self.end for start, end in pairwise(ends)]
+
+    def _learn(self, new: list[str]) -> None:
+        letters, others, parted = set(), set(), []
+        for word in new:
+            stem = word[:-1] if word[-1] in MARKS else word
+            if _letters(stem):
+                letters.add(stem)
+                if stem is not word:
+                    parted.append(word)
+            else:
+                others.add(word)
+        others.update({w[-1] for w in parted})
+        letters = list(letters - self.known.keys())  # one pre-token each, so that they can be encoded end to end
         for at in range(0, len(letters), 10_000):
             part = letters[at:at + 10_000]
             ids = np.array(self._ids([" ".join(part)])[0].ids, dtype=self.type)
             raw, ends = ids.tobytes(), ((np.flatnonzero(self.last[ids]) + 1) * ids.itemsize).tolist()
-            if len(ends) == len(part):  # else the tokenizer doesn't mark the ends of words
+            if len(ends) == len(part):
                 self.known.update(zip(part, map(raw.__getitem__, map(slice, [0, *ends], ends))))
-        new = [w for w in new if w not in self.known]
-        for at in range(0, len(new), 10_000):
-            part = new[at:at + 10_000]
+            else:  # the tokenizer doesn't mark the ends of words
+                others.update(part)
+        others = list(others - self.known.keys())
+        for at in range(0, len(others), 10_000):
+            part = others[at:at + 10_000]
             self.known.update((w, np.array(i.ids, dtype=self.type).tobytes()) for w, i in zip(part, self._ids(part)))
+        self.known.update((w, self.known[w[:-1]] + self.known[w[-1]]) for w in parted)
 
     def _ids(self, texts: list[str]) -> list:
         return self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)

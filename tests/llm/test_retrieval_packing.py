@@ -54,6 +54,21 @@ def test_remembered_words_give_the_ids_of_whole_texts(tokenizer, monkeypatch):
             assert np.frombuffer(found, dtype="<u2").tolist() == ids_of(tokenizer, text).tolist()
 
 
+def test_a_word_is_looked_up_once_however_often_it_stands_in_the_texts(tokenizer):
+    looked_up = []
+
+    class Known(dict):
+        def __getitem__(self, word):
+            looked_up.append(word)
+            return super().__getitem__(word)
+
+    encoder = WordEncoder(tokenizer, 2, "<u2")
+    encoder.known = Known(encoder.known)
+    texts = ["plain words " * 500, "words"]
+    assert [np.frombuffer(i, dtype="<u2").tolist() for i in encoder.encode(texts)] == [ids_of(tokenizer, t).tolist() for t in texts]
+    assert len(looked_up) < 10
+
+
 def test_neighbours_come_by_bm25():
     rng = np.random.default_rng(1)
     topics = [rng.integers(t * 50, t * 50 + 50, 80).astype("<u4") for t in (0, 1, 2) for _ in range(5)]
